@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from nestframe.plans import queries as q
+from nestframe.plans import reports as r
 from nestframe.plans.university import University
 
 
@@ -65,6 +66,144 @@ def instructor_class_size_averages(spark: SparkSession, source_dir: str) -> Data
     return q.instructor_class_size_averages(_u(spark, source_dir))
 
 
+# -- reports ---------------------------------------------------------------------
+
+def rollup_course_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.rollup_course_enrollments(_u(spark, source_dir))
+
+
+def rollup_course_offerings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.rollup_course_offerings(_u(spark, source_dir))
+
+
+def rollup_instructor_class_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.rollup_instructor_class_sizes(_u(spark, source_dir))
+
+
+def enrollment_with_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.enrollment_with_course(_u(spark, source_dir))
+
+
+def assignment_with_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.assignment_with_course(_u(spark, source_dir))
+
+
+def flatten_student_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.flatten_student_enrollments(_u(spark, source_dir))
+
+
+def flatten_instructor_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.flatten_instructor_terms(_u(spark, source_dir))
+
+
+def email_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.email_collisions(_u(spark, source_dir))
+
+
+def course_code_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.course_code_collisions(_u(spark, source_dir))
+
+
+def namesake_instructors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.namesake_instructors(_u(spark, source_dir))
+
+
+def semester_label_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.semester_label_report(_u(spark, source_dir))
+
+
+def department_core_courses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.department_core_courses(_u(spark, source_dir))
+
+
+def core_coverage_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.core_coverage_by_department(_u(spark, source_dir))
+
+
+def students_covering_core(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.students_covering_core(_u(spark, source_dir))
+
+
+def courses_never_taught(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.courses_never_taught(_u(spark, source_dir))
+
+
+def courses_without_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.courses_without_enrollments(_u(spark, source_dir))
+
+
+def students_without_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.students_without_enrollments(_u(spark, source_dir))
+
+
+def instructors_without_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.instructors_without_assignments(_u(spark, source_dir))
+
+
+def taught_terms_without_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.taught_terms_without_enrollments(_u(spark, source_dir))
+
+
+def enrolled_terms_without_instructor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.enrolled_terms_without_instructor(_u(spark, source_dir))
+
+
+def top_courses_per_department(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    return r.top_courses_per_department(_u(spark, source_dir), k)
+
+
+def course_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.course_distinct_students(_u(spark, source_dir))
+
+
+def course_retakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.course_retakes(_u(spark, source_dir))
+
+
+def enrollment_term_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.enrollment_term_trend(_u(spark, source_dir))
+
+
+def department_term_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.department_term_enrollments(_u(spark, source_dir))
+
+
+def cross_department_enrollment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.cross_department_enrollment_share(_u(spark, source_dir))
+
+
+def student_cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.student_cohort_sizes(_u(spark, source_dir))
+
+
+def student_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.student_course_load(_u(spark, source_dir))
+
+
+def late_recorded_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.late_recorded_enrollments(_u(spark, source_dir))
+
+
+def instructor_teaching_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.instructor_teaching_load(_u(spark, source_dir))
+
+
+def top_instructors_by_students(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return r.top_instructors_by_students(_u(spark, source_dir), k)
+
+
+def instructors_teaching_outside_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.instructors_teaching_outside_department(_u(spark, source_dir))
+
+
+def department_average_class_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.department_average_class_size(_u(spark, source_dir))
+
+
+def class_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.class_size_histogram(_u(spark, source_dir))
+
+
 def _parse(value: str):
     for cast in (int, float):
         try:
