@@ -15,8 +15,10 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from nestframe.plans import queries as q
+from nestframe.plans import checks as c
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
+from nestframe.session import output_dir
 
 
 def _u(spark: SparkSession, source_dir: str) -> University:
@@ -204,6 +206,40 @@ def class_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.class_size_histogram(_u(spark, source_dir))
 
 
+# -- constraint checks -------------------------------------------------------------
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return c.check_primary_keys(_u(spark, source_dir))
+
+
+def check_unique_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return c.check_unique_columns(_u(spark, source_dir))
+
+
+def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return c.check_required_columns(_u(spark, source_dir))
+
+
+def check_max_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return c.check_max_lengths(_u(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return c.check_foreign_keys(_u(spark, source_dir))
+
+
+def constraint_violation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return c.constraint_violation_summary(_u(spark, source_dir))
+
+
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write kept and rejected rows of every table, then count what was written."""
+    paths = c.write_quarantine(_u(spark, source_dir), output_dir(spark, "quarantine"))
+    written = {t: spark.read.parquet(p) for t, p in paths.items()}
+    return c.quarantine_counts(written)
+
+
 def _parse(value: str):
     for cast in (int, float):
         try:
