@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestframe.plans import queries as q
 from nestframe.plans import checks as c
+from nestframe.plans import documents as d
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
 from nestframe.session import output_dir
+from nestframe.sources.documents import read_collection, write_collection
 
 
 def _u(spark: SparkSession, source_dir: str) -> University:
@@ -240,6 +242,37 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return c.quarantine_counts(written)
 
 
+# -- document collections ------------------------------------------------------------
+
+
+def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{output_dir(spark, 'collections')}/{name}"
+    write_collection(df, path, name)
+    return read_collection(spark, path, name)
+
+
+def build_department_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, d.department_documents(_u(spark, source_dir)), "departments")
+
+
+def build_course_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, d.course_documents(_u(spark, source_dir)), "courses")
+
+
+def build_student_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, d.student_documents(_u(spark, source_dir)), "students")
+
+
+def build_instructor_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, d.instructor_documents(_u(spark, source_dir)), "instructors")
+
+
+def migrate_university(spark: SparkSession, source_dir: str, fill_class_sizes: bool = True) -> DataFrame:
+    """Write the four collections and return (collection, documents) counted from the written data."""
+    paths = d.migrate(_u(spark, source_dir), output_dir(spark, "migration"), fill_class_sizes=fill_class_sizes)
+    return d.collection_counts(spark, paths)
+
+
 def _parse(value: str):
     for cast in (int, float):
         try:

@@ -143,3 +143,126 @@ def unfilled_instructor_documents(u: University) -> DataFrame:
     """Instructor documents with every class size left at 0, as a migration that never fills them stores them."""
     sized = u.teaching_assignments.join(u.course_ids(), "course_id", "left_semi").withColumn("num_students", F.lit(0).cast("long"))
     return instructor_documents(u, sized)
+
+
+def migrate(u: University, out_dir: str, fill_class_sizes: bool = True, mode: str = "overwrite") -> dict[str, str]:
+    """Validate the tables and write the four finished collections under ``out_dir``.
+
+    The distinct enrollments, enriched with their course and a flag telling
+    whether the student belongs, are materialized once in the shared
+    checkpoint folder; students, offerings, course totals and class sizes
+    are all derived from that one pass over the enrollment table.  The
+    constraint summary is written beside the collections.  Each collection
+    is overwritten as a whole, so a rerun after a stop never duplicates a
+    document.  Returns the folder of each collection.
+    """
+    from nestframe.plans.checks import constraint_violation_summary
+    from nestframe.session import cut_lineage
+    from nestframe.sources.documents import write_collection
+
+    base = out_dir.rstrip("/")
+    constraint_violation_summary(u).coalesce(1).write.mode("overwrite").parquet(f"{base}/_violations")
+
+    belonging = u.belonging_student_ids().withColumn("belongs", F.lit(True))
+    staged = cut_lineage(
+        enrollments_with_course(u, u.enrollments_distinct())
+        .join(belonging, "student_id", "left")
+        .withColumn("belongs", F.coalesce(F.col("belongs"), F.lit(False)))
+    )
+    sizes = cut_lineage(
+        staged.where(F.col("belongs")).groupBy("course_id", "semester", "year").agg(F.count(F.lit(1)).alias("num_students"))
+    )
+    valid_sizes = sizes.where(F.col("semester").isNotNull() & F.col("year").isNotNull())
+    assignments = u.teaching_assignments.join(u.course_ids(), "course_id", "left_semi")
+    if fill_class_sizes:
+        sized = assignments.join(valid_sizes, ["course_id", "semester", "year"], "left").withColumn(
+            "num_students", F.coalesce(F.col("num_students"), F.lit(0)).cast("long")
+        )
+    else:
+        sized = assignments.withColumn("num_students", F.lit(0).cast("long"))
+
+    collections = {
+        "departments": department_documents(u),
+        "courses": course_documents(u, sizes),
+        "students": student_documents(u, staged),
+        "instructors": instructor_documents(u, sized),
+    }
+    paths = {}
+    for name, df in collections.items():
+        paths[name] = f"{base}/{name}"
+        write_collection(df, paths[name], name, mode=mode)
+    return paths
+
+
+def collection_counts(spark, paths: dict[str, str]) -> DataFrame:
+    """(collection, documents) counted from what was written."""
+    from functools import reduce
+
+    from nestframe.sources.documents import read_collection
+
+    frames = [
+        read_collection(spark, p, n).agg(F.count(F.lit(1)).alias("documents")).select(F.lit(n).alias("collection"), "documents")
+        for n, p in paths.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# -- reference SQL (DuckDB, over the six tables registered as views) -----------------
+
+_DOC_BASE = """
+WITH ed AS (SELECT DISTINCT * FROM enrollments),
+bd AS (SELECT department_id FROM departments),
+bs AS (SELECT * FROM students WHERE department_id IN (SELECT department_id FROM bd)),
+counted AS (SELECT * FROM ed WHERE student_id IN (SELECT student_id FROM bs)
+            AND course_id IN (SELECT course_id FROM courses)),
+sizes AS (SELECT course_id, semester, year, count(*) AS n FROM counted GROUP BY ALL),
+dref AS (SELECT department_id, {'_id': department_id, 'name': department_name, 'code': department_code} AS department FROM departments)
+"""
+
+BUILD_DEPARTMENT_DOCUMENTS_SQL = """
+SELECT d.department_id AS _id, d.department_name AS name, d.department_code AS code,
+       (SELECT count(*) FROM students s WHERE s.department_id = d.department_id)::BIGINT AS total_students,
+       coalesce((SELECT list({'_id': c.course_id, 'code': c.course_code, 'name': c.course_name, 'is_core': c.is_core} ORDER BY c.course_id)
+                 FROM courses c WHERE c.department_id = d.department_id), []) AS courses
+FROM departments d
+"""
+
+BUILD_COURSE_DOCUMENTS_SQL = _DOC_BASE + """
+SELECT c.course_id AS _id, c.course_code AS code, c.course_name AS name, dref.department, c.is_core,
+       coalesce((SELECT sum(n) FROM sizes s WHERE s.course_id = c.course_id), 0)::BIGINT AS total_enrollments,
+       coalesce((SELECT list({'semester': s.semester, 'year': s.year, 'num_students': s.n::BIGINT}
+                             ORDER BY s.year NULLS FIRST, s.semester NULLS FIRST)
+                 FROM sizes s WHERE s.course_id = c.course_id), []) AS offerings
+FROM courses c JOIN dref USING (department_id)
+"""
+
+BUILD_STUDENT_DOCUMENTS_SQL = _DOC_BASE + """,
+ec AS (SELECT ed.*, c.course_code, c.course_name FROM ed JOIN courses c USING (course_id))
+SELECT s.student_id AS _id, s.first_name, s.last_name, s.email, dref.department,
+       coalesce((SELECT list({'course_id': ec.course_id, 'course_code': ec.course_code, 'course_name': ec.course_name,
+                              'semester': ec.semester, 'year': ec.year} ORDER BY ec.enrollment_id)
+                 FROM ec WHERE ec.student_id = s.student_id), []) AS enrollments
+FROM students s JOIN dref USING (department_id)
+"""
+
+BUILD_INSTRUCTOR_DOCUMENTS_SQL = _DOC_BASE + """,
+sized AS (SELECT ta.*, coalesce(s.n, 0)::BIGINT AS n FROM teaching_assignments ta
+          LEFT JOIN sizes s ON ta.course_id = s.course_id AND ta.semester = s.semester AND ta.year = s.year
+          WHERE ta.course_id IN (SELECT course_id FROM courses)),
+per AS (SELECT instructor_id, course_id, min(assignment_id) AS fa,
+               list({'semester': semester, 'year': year, 'num_students': n} ORDER BY assignment_id) AS semesters
+        FROM sized GROUP BY ALL),
+taught AS (SELECT p.instructor_id, list({'course_id': p.course_id, 'course_code': c.course_code, 'course_name': c.course_name,
+                                         'is_core': c.is_core, 'semesters': p.semesters} ORDER BY p.fa) AS courses_taught
+           FROM per p JOIN courses c USING (course_id) GROUP BY p.instructor_id)
+SELECT i.instructor_id AS _id, i.first_name, i.last_name, i.email, dref.department,
+       coalesce(taught.courses_taught, []) AS courses_taught
+FROM instructors i JOIN dref USING (department_id) LEFT JOIN taught USING (instructor_id)
+"""
+
+MIGRATE_UNIVERSITY_SQL = """
+SELECT 'departments' AS collection, count(*)::BIGINT AS documents FROM departments
+UNION ALL SELECT 'courses', count(*)::BIGINT FROM courses WHERE department_id IN (SELECT department_id FROM departments)
+UNION ALL SELECT 'students', count(*)::BIGINT FROM students WHERE department_id IN (SELECT department_id FROM departments)
+UNION ALL SELECT 'instructors', count(*)::BIGINT FROM instructors WHERE department_id IN (SELECT department_id FROM departments)
+"""

@@ -2,7 +2,7 @@
 
 Jobs never invent machine-local folders on a cluster.  Lineage is cut in the
 shared folder the cluster names in ``spark.checkpoint.dir``; outputs go under
-``nestframe.output.dir`` when set, else under that same shared folder.
+``spark.nestframe.output.dir`` when set, else under that same shared folder.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "nestframe.output.dir"
+OUTPUT_DIR_CONF = "spark.nestframe.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -22,7 +22,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ckpt)
-        .config("nestframe.output.dir", out)
+        .config("spark.nestframe.output.dir", out)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
