@@ -58,7 +58,9 @@ def nest(
     collected = F.collect_set(element) if distinct else F.collect_list(element)
     names = list(fields)
     strip = F.transform(F.sort_array(collected), lambda x: F.struct(*[x[f].alias(f) for f in names]))
-    return df.groupBy(*keys).agg(strip.alias(name))
+    # Collecting combines nothing map-side, so rows are shuffled by parent
+    # first and the whole aggregation runs after the exchange, in parallel.
+    return df.repartition(*keys).groupBy(*keys).agg(strip.alias(name))
 
 
 def attach_children(

@@ -163,7 +163,7 @@ def migrate(u: University, out_dir: str, fill_class_sizes: bool = True, mode: st
     base = out_dir.rstrip("/")
     constraint_violation_summary(u).coalesce(1).write.mode("overwrite").parquet(f"{base}/_violations")
 
-    belonging = u.belonging_student_ids().withColumn("belongs", F.lit(True))
+    belonging = u.belonging_student_ids().distinct().withColumn("belongs", F.lit(True))
     staged = cut_lineage(
         enrollments_with_course(u, u.enrollments_distinct())
         .join(belonging, "student_id", "left")

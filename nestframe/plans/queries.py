@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from nestframe.functions.columns import full_name
 from nestframe.operators.division import divide
+from nestframe.operators.nesting import nest
 from nestframe.operators.ranking import top_k
-from nestframe.plans.documents import enrollments_with_course, student_enrollment_arrays
 from nestframe.plans.university import University
 
 
@@ -29,14 +29,19 @@ def students_in_course(u: University, course_code: str = "GEN100") -> DataFrame:
     """
     matching_courses = u.courses.where(F.col("course_code") == F.lit(course_code)).select("course_id")
     matching_students = (
-        u.enrollments.join(matching_courses, "course_id", "left_semi").select("student_id").where(F.col("student_id").isNotNull()).distinct()
+        u.enrollments.join(matching_courses, "course_id", "left_semi").select("student_id").where(F.col("student_id").isNotNull())
     )
-    enriched = enrollments_with_course(u, u.enrollments.join(matching_students, "student_id", "left_semi"))
-    arrays = student_enrollment_arrays(enriched)
+    enriched = (
+        u.enrollments.select("enrollment_id", "student_id", "course_id")
+        .join(matching_students, "student_id", "left_semi")
+        .join(u.courses.select("course_id", "course_code"), "course_id", "inner")
+    )
+    # Only the code travels into the array; copies of an enrollment are identical, so a set removes them.
+    arrays = nest(enriched, "student_id", "course_code", {"c": "course_code"}, order_by=["enrollment_id"], distinct=True)
     return (
         u.students_belonging()
         .join(arrays, "student_id", "inner")
-        .select("first_name", "last_name", "email", F.transform("enrollments", lambda x: x["course_code"]).alias("course_code"))
+        .select("first_name", "last_name", "email", F.transform("course_code", lambda x: x["c"]).alias("course_code"))
     )
 
 
@@ -52,16 +57,15 @@ def students_in_course_from_documents(students: DataFrame, course_code: str = "G
 
 def _sized_assignments_of(u: University, instructor_id: int) -> DataFrame:
     """Sized assignments of one belonging instructor; only that instructor's terms are counted."""
-    instructor = u.instructors_belonging().where(F.col("instructor_id") == F.lit(instructor_id)).select("instructor_id").distinct()
+    instructor = u.instructors_belonging().where(F.col("instructor_id") == F.lit(instructor_id)).select("instructor_id")
     mine = (
         u.teaching_assignments.where(F.col("instructor_id") == F.lit(instructor_id))
         .join(instructor, "instructor_id", "left_semi")
         .join(u.course_ids(), "course_id", "left_semi")
     )
-    terms = mine.select("course_id", "semester", "year").where(F.col("semester").isNotNull() & F.col("year").isNotNull()).distinct()
+    terms = mine.select("course_id", "semester", "year").where(F.col("semester").isNotNull() & F.col("year").isNotNull())
     sizes = (
-        u.enrollments_counted()
-        .join(terms, ["course_id", "semester", "year"], "left_semi")
+        u.enrollments_counted(restrict=terms)
         .groupBy("course_id", "semester", "year")
         .agg(F.count(F.lit(1)).alias("num_students"))
     )
@@ -77,7 +81,7 @@ def instructor_average_class_size(u: University, instructor_id: int = 1) -> Data
 
 def instructor_average_class_size_unfilled(u: University, instructor_id: int = 1) -> DataFrame:
     """One row: the same mean over stored class sizes that were never filled in, so 0.0 or null."""
-    instructor = u.instructors_belonging().where(F.col("instructor_id") == F.lit(instructor_id)).select("instructor_id").distinct()
+    instructor = u.instructors_belonging().where(F.col("instructor_id") == F.lit(instructor_id)).select("instructor_id")
     terms = (
         u.teaching_assignments.where(F.col("instructor_id") == F.lit(instructor_id))
         .join(instructor, "instructor_id", "left_semi")
@@ -228,7 +232,6 @@ def course_roster(u: University, course_code: str = "GEN100", semester: str = "F
         .join(courses, "course_id", "left_semi")
         .select("student_id")
         .where(F.col("student_id").isNotNull())
-        .distinct()
     )
     return u.students.join(ids, "student_id", "left_semi").select("student_id", "first_name", "last_name", "email")
 

@@ -70,8 +70,11 @@ class University:
             ).alias("department"),
         )
 
+    # Key sets below feed semi and anti joins only, which ignore repeats, so
+    # they are not de-duplicated (that would cost a shuffle for nothing).
+
     def department_ids(self) -> DataFrame:
-        return self.departments.select("department_id").where(F.col("department_id").isNotNull()).distinct()
+        return self.departments.select("department_id").where(F.col("department_id").isNotNull())
 
     # -- belonging parents ---------------------------------------------------
 
@@ -88,19 +91,23 @@ class University:
         return self._belonging(self.instructors)
 
     def course_ids(self) -> DataFrame:
-        return self.courses.select("course_id").where(F.col("course_id").isNotNull()).distinct()
+        return self.courses.select("course_id").where(F.col("course_id").isNotNull())
 
     def student_ids(self) -> DataFrame:
-        return self.students.select("student_id").where(F.col("student_id").isNotNull()).distinct()
+        return self.students.select("student_id").where(F.col("student_id").isNotNull())
 
     def belonging_student_ids(self) -> DataFrame:
-        return self.students_belonging().select("student_id").where(F.col("student_id").isNotNull()).distinct()
+        return self.students_belonging().select("student_id").where(F.col("student_id").isNotNull())
 
     # -- enrollments ---------------------------------------------------------
 
     def enrollments_distinct(self) -> DataFrame:
-        """One row per enrollment: copies share their enrollment_id, so the key alone de-duplicates."""
-        return self.enrollments.dropDuplicates(["enrollment_id"])
+        """One row per enrollment: copies share their enrollment_id, so the key alone de-duplicates.
+
+        Copies are rare, so a map-side pre-aggregation would shrink nothing;
+        rows are exchanged by key first and de-duplicated after the shuffle.
+        """
+        return self.enrollments.repartition("enrollment_id").dropDuplicates(["enrollment_id"])
 
     def enrollments_valid(self) -> DataFrame:
         """Distinct enrollments whose student_id matches a students row and course_id a courses row."""
@@ -110,10 +117,19 @@ class University:
             .join(self.course_ids(), "course_id", "left_semi")
         )
 
-    def enrollments_counted(self) -> DataFrame:
-        """Distinct enrollments whose course_id matches a course and whose student belongs."""
+    def enrollments_counted(self, restrict: DataFrame | None = None) -> DataFrame:
+        """Distinct enrollments whose course_id matches a course and whose student belongs.
+
+        ``restrict`` is a semi-join filter on columns of enrollments, applied
+        before copies are removed: copies are identical rows, so filtering
+        first gives the same rows while shuffling only the survivors.
+        """
+        e = self.enrollments
+        if restrict is not None:
+            e = e.join(restrict, list(restrict.columns), "left_semi")
         return (
-            self.enrollments_distinct()
+            e.repartition("enrollment_id")
+            .dropDuplicates(["enrollment_id"])
             .join(self.belonging_student_ids(), "student_id", "left_semi")
             .join(self.course_ids(), "course_id", "left_semi")
         )
