@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nestframe.plans import queries as q
 from nestframe.plans import checks as c
 from nestframe.plans import documents as d
+from nestframe.plans import maintenance as m
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
 from nestframe.session import output_dir
@@ -273,6 +274,37 @@ def migrate_university(spark: SparkSession, source_dir: str, fill_class_sizes: b
     return d.collection_counts(spark, paths)
 
 
+# -- maintenance ---------------------------------------------------------------------
+
+
+def dedupe_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the de-duplicated enrollment table and return it as written."""
+    path = output_dir(spark, "enrollments_deduplicated")
+    m.dedupe_enrollments(_u(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(m.dedupe_enrollments(_u(spark, source_dir)).schema).parquet(path)
+
+
+def dense_enrollment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return m.dense_enrollment_keys(_u(spark, source_dir))
+
+
+def write_clustered_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write copies clustered by course and by student; return the course-clustered copy."""
+    u = _u(spark, source_dir)
+    paths = m.write_clustered_enrollments(u, output_dir(spark, "enrollments_clustered"))
+    return spark.read.schema(u.enrollments.schema).parquet(paths["course_id"])
+
+
+def course_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the lookup clustered by course_code and return it as written."""
+    path = output_dir(spark, "course_code_lookup")
+    df = m.course_code_lookup(_u(spark, source_dir))
+    from nestframe.sources.layout import write_clustered
+
+    write_clustered(df, path, "course_code")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _parse(value: str):
     for cast in (int, float):
         try:
