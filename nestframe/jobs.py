@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from nestframe.plans import queries as q
 from nestframe.plans import checks as c
 from nestframe.plans import documents as d
+from nestframe.plans import estimates as est
+from nestframe.plans import forecast as fc
+from nestframe.plans import generate as gen
 from nestframe.plans import maintenance as m
+from nestframe.plans import networks as net
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
 from nestframe.session import output_dir
@@ -305,6 +309,65 @@ def course_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# -- estimates -------------------------------------------------------------------------
+
+
+def approx_distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return est.approx_distinct_students_per_course(_u(spark, source_dir))
+
+
+def approx_class_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return est.approx_class_size_quantiles(_u(spark, source_dir))
+
+
+def approx_top_courses(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return est.approx_top_courses(_u(spark, source_dir), k)
+
+
+# -- networks and forecasts --------------------------------------------------------------
+
+
+def co_teaching_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return net.co_teaching_groups(_u(spark, source_dir))
+
+
+def course_pair_co_enrollment_top(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return net.course_pair_co_enrollment_top(_u(spark, source_dir), k)
+
+
+def forecast_offering_enrollments(spark: SparkSession, source_dir: str, semester: str = "Fall", year: int = 2026) -> DataFrame:
+    return fc.forecast_offering_enrollments(_u(spark, source_dir), semester, year)
+
+
+# -- generated tables ----------------------------------------------------------------------
+
+
+def generate_course_catalog(spark: SparkSession, source_dir: str, n: int = 20, seed: int = 42) -> DataFrame:
+    from nestframe.sources.tables import read_table
+
+    return gen.generate_course_catalog(spark, read_table(spark, source_dir, "departments"), n, seed)
+
+
+def generate_people(spark: SparkSession, source_dir: str, role: str = "student", n: int | None = None, seed: int = 42) -> DataFrame:
+    from nestframe.sources.tables import read_table
+
+    return gen.generate_people(spark, read_table(spark, source_dir, "departments"), role, n, seed)
+
+
+def generate_enrollments(spark: SparkSession, source_dir: str, n: int = 200, seed: int = 42) -> DataFrame:
+    from nestframe.sources.tables import read_table
+
+    return gen.generate_enrollments(spark, read_table(spark, source_dir, "students"), read_table(spark, source_dir, "courses"), n, seed)
+
+
+def generate_teaching_assignments(spark: SparkSession, source_dir: str, n: int = 50, seed: int = 42) -> DataFrame:
+    from nestframe.sources.tables import read_table
+
+    return gen.generate_teaching_assignments(
+        spark, read_table(spark, source_dir, "instructors"), read_table(spark, source_dir, "courses"), n, seed
+    )
+
+
 def _parse(value: str):
     for cast in (int, float):
         try:
