@@ -22,6 +22,7 @@ from nestframe.plans import forecast as fc
 from nestframe.plans import generate as gen
 from nestframe.plans import maintenance as m
 from nestframe.plans import networks as net
+from nestframe.plans import suite
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
 from nestframe.session import output_dir
@@ -368,6 +369,11 @@ def generate_teaching_assignments(spark: SparkSession, source_dir: str, n: int =
     )
 
 
+def load_relational_tables(spark: SparkSession, source_dir: str, database: str = "registry") -> DataFrame:
+    """Load the six tables into the session catalog, parents before children; (table_name, rows) loaded."""
+    return suite.load_catalog_tables(_u(spark, source_dir).tables(), database, output_dir(spark, "catalog"))
+
+
 def _parse(value: str):
     for cast in (int, float):
         try:
