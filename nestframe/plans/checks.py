@@ -33,21 +33,30 @@ def _limits(table: str) -> dict[str, int]:
 
 
 def check_primary_keys(u: University) -> DataFrame:
-    return _union(
-        [
-            check_primary_key(u.table(t), PRIMARY_KEYS[t]).select(F.lit(t).alias("table_name"), "key_value", "row_count")
-            for t in LOAD_ORDER
-        ]
+    """Repeated and null keys of all six tables, found by one grouped count over every table's keys."""
+    keys = _union(
+        [u.table(t).select(F.lit(t).alias("table_name"), F.col(PRIMARY_KEYS[t]).alias("key_value")) for t in LOAD_ORDER]
+    )
+    return (
+        _repeated(keys, ["table_name", "key_value"])
+        .where(F.col("key_value").isNull() | (F.col("n") > 1))
+        .select("table_name", "key_value", F.col("n").alias("row_count"))
     )
 
 
 def check_unique_columns(u: University) -> DataFrame:
-    return _union(
+    """Repeated non-null values of every declared-unique column, found by one grouped count."""
+    values = _union(
         [
-            check_unique(u.table(t), c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "row_count")
+            u.table(t).where(F.col(c).isNotNull()).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value"))
             for t, c in UNIQUE_COLUMNS
         ]
     )
+    return (
+        _repeated(values, ["table_name", "column_name", "value"])
+        .where(F.col("n") > 1)
+        .select("table_name", "column_name", "value", F.col("n").alias("row_count"))
+    )
 
 
 def check_required_columns(u: University) -> DataFrame:
@@ -80,43 +89,86 @@ def check_foreign_keys(u: University) -> DataFrame:
     )
 
 
+def key_occurrences(u: University) -> DataFrame:
+    """(table_name, column_name, kind, key_value, text_value) for every key and declared-unique value.
+
+    Folding all key and unique columns into one relation lets a single
+    grouped count find every repeated value of every check.  Numeric keys
+    and text values travel in their own columns, so nothing is cast.  Unique
+    checks skip nulls; null keys are kept, since a null key is a violation.
+    """
+    frames = [
+        u.table(t).select(
+            F.lit(t).alias("table_name"),
+            F.lit(PRIMARY_KEYS[t]).alias("column_name"),
+            F.lit("primary_key").alias("kind"),
+            F.col(PRIMARY_KEYS[t]).alias("key_value"),
+            F.lit(None).cast("string").alias("text_value"),
+        )
+        for t in LOAD_ORDER
+    ]
+    frames += [
+        u.table(t).where(F.col(c).isNotNull()).select(
+            F.lit(t).alias("table_name"),
+            F.lit(c).alias("column_name"),
+            F.lit("unique").alias("kind"),
+            F.lit(None).cast("long").alias("key_value"),
+            F.col(c).alias("text_value"),
+        )
+        for t, c in UNIQUE_COLUMNS
+    ]
+    return _union(frames)
+
+
+def _repeated(occurrences: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts per value, exchanged before counting: values are expected unique, so a map-side count would shrink nothing."""
+    return occurrences.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def key_violation_counts(u: University) -> DataFrame:
+    """(table_name, column_name, kind, violations): rows whose key is null or shared, or whose unique value is shared."""
+    keys = ["table_name", "column_name", "kind", "key_value", "text_value"]
+    grouped = _repeated(key_occurrences(u), keys)
+    bad = grouped.where((F.col("n") > 1) | ((F.col("kind") == "primary_key") & F.col("key_value").isNull()))
+    per_check = bad.groupBy("table_name", "column_name", "kind").agg(F.sum("n").cast("long").alias("violations"))
+    checks = u.spark.createDataFrame(
+        [(t, PRIMARY_KEYS[t], "primary_key") for t in LOAD_ORDER] + [(t, c, "unique") for t, c in UNIQUE_COLUMNS],
+        "table_name string, column_name string, kind string",
+    )
+    return checks.join(per_check, ["table_name", "column_name", "kind"], "left").select(
+        "table_name", "column_name", "kind", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
+    )
+
+
 def constraint_violation_summary(u: University) -> DataFrame:
     """One count of violating rows per declared constraint, zeros included.
 
-    Not-null and length counts of a table come from one aggregation pass;
-    keys and unique values from one grouped count each; references from one
-    anti join each.
+    All key and unique checks share one grouped count; the not-null, length
+    and reference counts of a table come from one aggregation pass over it.
     """
-    frames = []
-    for t in LOAD_ORDER:
-        df, key = u.table(t), PRIMARY_KEYS[t]
-        pk = check_primary_key(df, key).agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("violations"))
-        frames.append(pk.select(F.lit(t).alias("table_name"), F.lit(key).alias("column_name"), F.lit("primary_key").alias("kind"), "violations"))
-    for t, c in UNIQUE_COLUMNS:
-        uq = check_unique(u.table(t), c).agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("violations"))
-        frames.append(uq.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit("unique").alias("kind"), "violations"))
+    frames = [key_violation_counts(u)]
     for t in LOAD_ORDER:
         df = u.table(t)
         limits = _limits(t)
-        aggs = [F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("long").alias(f"nn:{c}") for c in TABLES[t].fieldNames()]
-        aggs += [F.sum(F.when(F.char_length(c) > n, 1).otherwise(0)).cast("long").alias(f"ml:{c}") for c, n in limits.items()]
-        one = df.agg(*aggs).unpivot([], [a for a in [f"nn:{c}" for c in TABLES[t].fieldNames()] + [f"ml:{c}" for c in limits]], "k", "violations")
+        refs = [(c, p) for ch, c, p in FOREIGN_KEYS if ch == t]
+        # Not-null, length and reference counts of a table come from one scan:
+        # each referenced parent's key set is joined in, then one aggregation counts all rules.
+        for c, p in refs:
+            keys = u.table(p).select(F.col(PRIMARY_KEYS[p]).alias(f"__p_{c}")).where(F.col(f"__p_{c}").isNotNull()).distinct()
+            df = df.join(keys, F.col(c) == F.col(f"__p_{c}"), "left")
+        counts = {f"not_null:{c}": F.col(c).isNull() for c in TABLES[t].fieldNames()}
+        counts.update({f"max_length:{c}": F.char_length(c) > n for c, n in limits.items()})
+        counts.update({f"foreign_key:{c}": F.col(c).isNotNull() & F.col(f"__p_{c}").isNull() for c, _ in refs})
+        one = df.agg(*[F.sum(F.when(cond, 1).otherwise(0)).cast("long").alias(k) for k, cond in counts.items()])
+        one = one.unpivot([], list(counts), "k", "violations")
         frames.append(
             one.select(
                 F.lit(t).alias("table_name"),
                 F.split_part("k", F.lit(":"), F.lit(2)).alias("column_name"),
-                F.when(F.startswith("k", F.lit("nn:")), F.lit("not_null")).otherwise(F.lit("max_length")).alias("kind"),
+                F.split_part("k", F.lit(":"), F.lit(1)).alias("kind"),
                 F.coalesce("violations", F.lit(0)).cast("long").alias("violations"),
             )
         )
-    for child, col, parent in FOREIGN_KEYS:
-        parents = u.table(parent).select(F.col(PRIMARY_KEYS[parent]).alias("__pk")).where(F.col("__pk").isNotNull())
-        fk = (
-            u.table(child).where(F.col(col).isNotNull())
-            .join(parents, F.col(col) == F.col("__pk"), "left_anti")
-            .agg(F.count(F.lit(1)).cast("long").alias("violations"))
-        )
-        frames.append(fk.select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), F.lit("foreign_key").alias("kind"), "violations"))
     return _union(frames)
 
 

@@ -157,20 +157,25 @@ def migrate(u: University, out_dir: str, fill_class_sizes: bool = True, mode: st
     document.  Returns the folder of each collection.
     """
     from nestframe.plans.checks import constraint_violation_summary
-    from nestframe.session import cut_lineage
+    from nestframe.session import materialize
     from nestframe.sources.documents import write_collection
 
     base = out_dir.rstrip("/")
     constraint_violation_summary(u).coalesce(1).write.mode("overwrite").parquet(f"{base}/_violations")
 
     belonging = u.belonging_student_ids().distinct().withColumn("belongs", F.lit(True))
-    staged = cut_lineage(
-        enrollments_with_course(u, u.enrollments_distinct())
+    # Only keys, terms and the belonging flag are staged; course text is joined
+    # in after staging, where the students collection needs it.
+    staged = materialize(
+        u.enrollments_distinct()
+        .join(u.course_ids(), "course_id", "left_semi")
         .join(belonging, "student_id", "left")
-        .withColumn("belongs", F.coalesce(F.col("belongs"), F.lit(False)))
+        .withColumn("belongs", F.coalesce(F.col("belongs"), F.lit(False))),
+        "migration-enrollments",
     )
-    sizes = cut_lineage(
-        staged.where(F.col("belongs")).groupBy("course_id", "semester", "year").agg(F.count(F.lit(1)).alias("num_students"))
+    sizes = materialize(
+        staged.where(F.col("belongs")).groupBy("course_id", "semester", "year").agg(F.count(F.lit(1)).alias("num_students")),
+        "migration-offerings",
     )
     valid_sizes = sizes.where(F.col("semester").isNotNull() & F.col("year").isNotNull())
     assignments = u.teaching_assignments.join(u.course_ids(), "course_id", "left_semi")
@@ -184,7 +189,7 @@ def migrate(u: University, out_dir: str, fill_class_sizes: bool = True, mode: st
     collections = {
         "departments": department_documents(u),
         "courses": course_documents(u, sizes),
-        "students": student_documents(u, staged),
+        "students": student_documents(u, enrollments_with_course(u, staged)),
         "instructors": instructor_documents(u, sized),
     }
     paths = {}

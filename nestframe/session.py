@@ -67,6 +67,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a frame reading it.
+
+    Columnar files are faster to write and read than row checkpoints; use
+    this when later steps do not depend on the partition layout, and
+    ``cut_lineage`` when they do.
+    """
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(app_name: str = "nestframe", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on; used by the command-line entry points."""
     builder = (
