@@ -22,6 +22,7 @@ from nestframe.plans import forecast as fc
 from nestframe.plans import generate as gen
 from nestframe.plans import maintenance as m
 from nestframe.plans import networks as net
+from nestframe.plans import primitives as prim
 from nestframe.plans import suite
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
@@ -374,6 +375,73 @@ def load_relational_tables(spark: SparkSession, source_dir: str, database: str =
     return suite.load_catalog_tables(_u(spark, source_dir).tables(), database, output_dir(spark, "catalog"))
 
 
+# -- single building blocks ------------------------------------------------------------
+
+
+def scan_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.scan_query(_u(spark, source_dir))
+
+
+def join_course_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.join_course_department(_u(spark, source_dir))
+
+
+def join_student_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.join_student_department(_u(spark, source_dir))
+
+
+def join_instructor_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.join_instructor_department(_u(spark, source_dir))
+
+
+def join_enrollment_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.join_enrollment_course(_u(spark, source_dir))
+
+
+def embed_struct(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.embed_struct(_u(spark, source_dir))
+
+
+def nest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.nest(_u(spark, source_dir))
+
+
+def nest_two_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.nest_two_level(_u(spark, source_dir))
+
+
+def count_by_element(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.count_by_element(_u(spark, source_dir))
+
+
+def count_by_nested_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.count_by_nested_key(_u(spark, source_dir))
+
+
+def count_by_composite_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.count_by_composite_key(_u(spark, source_dir))
+
+
+def update_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.update_set(_u(spark, source_dir))
+
+
+def first_row(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.first_row(_u(spark, source_dir))
+
+
+def full_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.full_name(_u(spark, source_dir))
+
+
+def filter_elements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.filter_elements(_u(spark, source_dir))
+
+
+def array_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prim.array_length(_u(spark, source_dir))
+
+
 def _parse(value: str):
     for cast in (int, float):
         try:
