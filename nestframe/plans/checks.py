@@ -89,34 +89,29 @@ def check_foreign_keys(u: University) -> DataFrame:
     )
 
 
+def _key_checks() -> list[tuple[str, str, str]]:
+    """(table_name, column_name, kind) of every key and unique check, in a fixed order."""
+    return [(t, PRIMARY_KEYS[t], "primary_key") for t in LOAD_ORDER] + [(t, c, "unique") for t, c in UNIQUE_COLUMNS]
+
+
 def key_occurrences(u: University) -> DataFrame:
-    """(table_name, column_name, kind, key_value, text_value) for every key and declared-unique value.
+    """(check, key_value, text_value) for every key and declared-unique value; ``check`` numbers ``_key_checks()``.
 
     Folding all key and unique columns into one relation lets a single
     grouped count find every repeated value of every check.  Numeric keys
-    and text values travel in their own columns, so nothing is cast.  Unique
-    checks skip nulls; null keys are kept, since a null key is a violation.
+    and text values travel in their own columns, so nothing is cast, and the
+    check travels as a small number rather than as names.  Unique checks skip
+    nulls; null keys are kept, since a null key is a violation.
     """
-    frames = [
-        u.table(t).select(
-            F.lit(t).alias("table_name"),
-            F.lit(PRIMARY_KEYS[t]).alias("column_name"),
-            F.lit("primary_key").alias("kind"),
-            F.col(PRIMARY_KEYS[t]).alias("key_value"),
-            F.lit(None).cast("string").alias("text_value"),
-        )
-        for t in LOAD_ORDER
-    ]
-    frames += [
-        u.table(t).where(F.col(c).isNotNull()).select(
-            F.lit(t).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.lit("unique").alias("kind"),
-            F.lit(None).cast("long").alias("key_value"),
-            F.col(c).alias("text_value"),
-        )
-        for t, c in UNIQUE_COLUMNS
-    ]
+    frames = []
+    for i, (t, c, kind) in enumerate(_key_checks()):
+        df = u.table(t)
+        if kind == "primary_key":
+            frames.append(df.select(F.lit(i).alias("check"), F.col(c).alias("key_value"), F.lit(None).cast("string").alias("text_value")))
+        else:
+            frames.append(
+                df.where(F.col(c).isNotNull()).select(F.lit(i).alias("check"), F.lit(None).cast("long").alias("key_value"), F.col(c).alias("text_value"))
+            )
     return _union(frames)
 
 
@@ -127,15 +122,13 @@ def _repeated(occurrences: DataFrame, keys: list[str]) -> DataFrame:
 
 def key_violation_counts(u: University) -> DataFrame:
     """(table_name, column_name, kind, violations): rows whose key is null or shared, or whose unique value is shared."""
-    keys = ["table_name", "column_name", "kind", "key_value", "text_value"]
-    grouped = _repeated(key_occurrences(u), keys)
-    bad = grouped.where((F.col("n") > 1) | ((F.col("kind") == "primary_key") & F.col("key_value").isNull()))
-    per_check = bad.groupBy("table_name", "column_name", "kind").agg(F.sum("n").cast("long").alias("violations"))
     checks = u.spark.createDataFrame(
-        [(t, PRIMARY_KEYS[t], "primary_key") for t in LOAD_ORDER] + [(t, c, "unique") for t, c in UNIQUE_COLUMNS],
-        "table_name string, column_name string, kind string",
+        [(i, t, c, k) for i, (t, c, k) in enumerate(_key_checks())], "check int, table_name string, column_name string, kind string"
     )
-    return checks.join(per_check, ["table_name", "column_name", "kind"], "left").select(
+    grouped = _repeated(key_occurrences(u), ["check", "key_value", "text_value"])
+    bad = grouped.where((F.col("n") > 1) | (F.col("key_value").isNull() & F.col("text_value").isNull()))
+    per_check = bad.groupBy("check").agg(F.sum("n").cast("long").alias("violations"))
+    return checks.join(per_check, "check", "left").select(
         "table_name", "column_name", "kind", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
     )
 

@@ -83,11 +83,12 @@ def enrollments_with_course(u: University, enrollments: DataFrame | None = None)
     return e.join(u.courses.select("course_id", "course_code", "course_name"), "course_id", "inner")
 
 
-def student_enrollment_arrays(enriched: DataFrame) -> DataFrame:
+def student_enrollment_arrays(enriched: DataFrame, distinct: bool = True) -> DataFrame:
     """(student_id, enrollments): each student's enrollments in enrollment_id order.
 
     Re-delivered copies are identical elements, so collecting a set removes
-    them inside the same aggregation that nests, with no extra shuffle.
+    them inside the same aggregation that nests, with no extra shuffle.  Rows
+    already de-duplicated can be collected as a plain list (``distinct=False``).
     """
     return nest(
         enriched.where(F.col("student_id").isNotNull()),
@@ -95,13 +96,19 @@ def student_enrollment_arrays(enriched: DataFrame) -> DataFrame:
         "enrollments",
         {"course_id": "course_id", "course_code": "course_code", "course_name": "course_name", "semester": "semester", "year": "year"},
         order_by=["enrollment_id"],
-        distinct=True,
+        distinct=distinct,
     )
 
 
-def student_documents(u: University, enriched: DataFrame | None = None) -> DataFrame:
-    """One document per belonging student with its department and ordered enrollments."""
-    arrays = student_enrollment_arrays(enriched if enriched is not None else enrollments_with_course(u))
+def student_documents(u: University, enriched: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:
+    """One document per belonging student with its department and ordered enrollments.
+
+    ``enriched`` defaults to the raw enrollments with their course; pass
+    ``distinct_rows=True`` when it is already free of copies.
+    """
+    if enriched is None:
+        enriched, distinct_rows = enrollments_with_course(u), False
+    arrays = student_enrollment_arrays(enriched, distinct=not distinct_rows)
     docs = u.students.join(u.department_ref(), "department_id", "inner")
     docs = attach_children(docs, arrays, "student_id", "enrollments", _element("students", "enrollments"))
     return docs.select(
@@ -173,10 +180,9 @@ def migrate(u: University, out_dir: str, fill_class_sizes: bool = True, mode: st
         .withColumn("belongs", F.coalesce(F.col("belongs"), F.lit(False))),
         "migration-enrollments",
     )
-    sizes = materialize(
-        staged.where(F.col("belongs")).groupBy("course_id", "semester", "year").agg(F.count(F.lit(1)).alias("num_students")),
-        "migration-offerings",
-    )
+    # One small row per course and term, used by two collections; if a cached
+    # block is lost it is recomputed from the staged files.
+    sizes = staged.where(F.col("belongs")).groupBy("course_id", "semester", "year").agg(F.count(F.lit(1)).alias("num_students")).persist()
     valid_sizes = sizes.where(F.col("semester").isNotNull() & F.col("year").isNotNull())
     assignments = u.teaching_assignments.join(u.course_ids(), "course_id", "left_semi")
     if fill_class_sizes:
@@ -189,13 +195,16 @@ def migrate(u: University, out_dir: str, fill_class_sizes: bool = True, mode: st
     collections = {
         "departments": department_documents(u),
         "courses": course_documents(u, sizes),
-        "students": student_documents(u, enrollments_with_course(u, staged)),
+        "students": student_documents(u, enrollments_with_course(u, staged), distinct_rows=True),
         "instructors": instructor_documents(u, sized),
     }
     paths = {}
-    for name, df in collections.items():
-        paths[name] = f"{base}/{name}"
-        write_collection(df, paths[name], name, mode=mode)
+    try:
+        for name, df in collections.items():
+            paths[name] = f"{base}/{name}"
+            write_collection(df, paths[name], name, mode=mode)
+    finally:
+        sizes.unpersist()
     return paths
 
 
