@@ -58,8 +58,12 @@ def nest(
     collected = F.collect_set(element) if distinct else F.collect_list(element)
     names = list(fields)
     strip = F.transform(F.sort_array(collected), lambda x: F.struct(*[x[f].alias(f) for f in names]))
-    # Collecting combines nothing map-side, so rows are shuffled by parent
-    # first and the whole aggregation runs after the exchange, in parallel.
+    if distinct:
+        # A set drops copies map-side, so a parent's re-delivered rows are
+        # collapsed by every task before the exchange.
+        return df.groupBy(*keys).agg(strip.alias(name))
+    # A plain list combines nothing map-side, so rows are exchanged by parent
+    # first and the whole aggregation runs after the shuffle.
     return df.repartition(*keys).groupBy(*keys).agg(strip.alias(name))
 
 

@@ -116,8 +116,8 @@ def key_occurrences(u: University) -> DataFrame:
 
 
 def _repeated(occurrences: DataFrame, keys: list[str]) -> DataFrame:
-    """Counts per value, exchanged before counting: values are expected unique, so a map-side count would shrink nothing."""
-    return occurrences.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    """Counts per value.  Counts combine map-side, so a value held by a large share of rows is reduced by every task first."""
+    return occurrences.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def key_violation_counts(u: University) -> DataFrame:

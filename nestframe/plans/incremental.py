@@ -20,7 +20,7 @@ from nestframe.schemas import COLLECTIONS
 
 def new_enrollments(u: University, cutoff: int) -> DataFrame:
     """Distinct enrollment rows recorded after ``cutoff`` (late-recorded rows of old terms included)."""
-    return u.enrollments.where(F.col("enrollment_id") > F.lit(cutoff)).repartition("enrollment_id").dropDuplicates(["enrollment_id"])
+    return u.enrollments.where(F.col("enrollment_id") > F.lit(cutoff)).dropDuplicates(["enrollment_id"])
 
 
 def merge_new_enrollments(students: DataFrame, u: University, cutoff: int) -> DataFrame:
