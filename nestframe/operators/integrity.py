@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestframe.session import cut_lineage
+from nestframe.operators.numbering import number_within_groups
 
 
 def check_primary_key(df: DataFrame, key: str) -> DataFrame:
@@ -68,27 +68,8 @@ def check_foreign_key(child: DataFrame, key: str, column: str, parent: DataFrame
 def assign_surrogate_key(df: DataFrame, order_by: str, name: str = "row_number", partitions: int | None = None) -> DataFrame:
     """``df`` plus a key numbering its rows 1..N along ascending ``order_by``, which must be unique.
 
-    Rows are range-partitioned and sorted, and the result is materialized in
-    the checkpoint folder, because sampled range boundaries can differ between
-    evaluations.  Each row's number is its position in its partition plus the
-    row count of all earlier partitions.  The per-partition counts are one row
-    per partition, the only data that is broadcast.  No global window is used.
+    Rows are range-partitioned and numbered by position plus the row count
+    of earlier partitions (see ``number_within_groups``); no global window
+    sends the table through one task.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.repartitionByRange(n, F.col(order_by)).sortWithinPartitions(F.col(order_by)))
-    mask = (1 << 33) - 1
-    tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
-    tagged = tagged.select(
-        "*", F.shiftright("__mid", 33).alias("__pid"), F.col("__mid").bitwiseAND(F.lit(mask)).alias("__pos")
-    ).drop("__mid")
-    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).fillna(0, ["__off"])
-    return (
-        tagged.join(F.broadcast(offsets), "__pid")
-        .withColumn(name, (F.col("__off") + F.col("__pos") + 1).cast("long"))
-        .drop("__pid", "__pos", "__off")
-    )
+    return number_within_groups(df, [], [order_by], name, partitions)

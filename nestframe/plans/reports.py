@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nestframe.functions.columns import normalized_key, term_rank
 from nestframe.operators.division import divide
+from nestframe.operators.numbering import number_within_groups
 from nestframe.operators.ranking import top_k, top_k_per_group
 from nestframe.plans.university import University
 
@@ -61,39 +62,42 @@ def assignment_with_course(u: University) -> DataFrame:
 
 
 def flatten_student_enrollments(u: University) -> DataFrame:
-    """One row per element of the student documents' enrollment arrays, with its 1-based position."""
+    """One row per element of the student documents' enrollment arrays, with its 1-based position.
+
+    Positions are numbered within each student without a per-student window,
+    so a student with a very long history is numbered by many tasks.
+    """
     rows = (
         u.enrollments_distinct()
         .join(u.courses.select("course_id", "course_code", "course_name"), "course_id", "inner")
         .join(u.belonging_student_ids(), "student_id", "left_semi")
     )
-    w = Window.partitionBy("student_id").orderBy("enrollment_id")
-    return rows.select(
-        "student_id",
-        F.row_number().over(w).cast("int").alias("position"),
-        "course_id",
-        "course_code",
-        "course_name",
-        "semester",
-        "year",
+    numbered = number_within_groups(rows, ["student_id"], ["enrollment_id"], "position")
+    return numbered.select(
+        "student_id", F.col("position").cast("int").alias("position"), "course_id", "course_code", "course_name", "semester", "year"
     )
 
 
 def flatten_instructor_terms(u: University) -> DataFrame:
-    """One row per (course, term) element of the instructor documents, two levels unnested."""
+    """One row per (course, term) element of the instructor documents, two levels unnested.
+
+    Courses are ranked within an instructor over one aggregated row per
+    (instructor, course); terms are numbered within (instructor, course)
+    without a per-group window.
+    """
     sized = u.assignment_class_sizes().join(u.instructors_belonging().select("instructor_id"), "instructor_id", "left_semi")
     firsts = sized.groupBy("instructor_id", "course_id").agg(F.min("assignment_id").alias("first_assignment"))
     firsts = firsts.withColumn(
         "course_position", F.row_number().over(Window.partitionBy("instructor_id").orderBy("first_assignment")).cast("int")
     )
-    w = Window.partitionBy("instructor_id", "course_id").orderBy("assignment_id")
+    terms = number_within_groups(sized, ["instructor_id", "course_id"], ["assignment_id"], "term_position")
     return (
-        sized.join(firsts.select("instructor_id", "course_id", "course_position"), ["instructor_id", "course_id"])
+        terms.join(firsts.select("instructor_id", "course_id", "course_position"), ["instructor_id", "course_id"])
         .join(u.courses.select("course_id", "course_code"), "course_id")
         .select(
             "instructor_id",
             "course_position",
-            F.row_number().over(w).cast("int").alias("term_position"),
+            F.col("term_position").cast("int").alias("term_position"),
             "course_id",
             "course_code",
             "semester",

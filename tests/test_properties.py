@@ -70,3 +70,17 @@ def test_top_k_per_group_with_and_without_salting(spark, uniq, k, salts):
         ranked = sorted(((-s, item) for (gg, item), s in uniq.items() if gg == g))[:k]
         want += [(g, i + 1, item) for i, (_, item) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 10**6)), max_size=60, unique_by=lambda r: r[1]), parts=st.integers(1, 6))
+def test_numbering_within_groups_matches_ranks(spark, rows, parts):
+    from nestframe.operators.numbering import number_within_groups
+
+    df = spark.createDataFrame(rows, "g int, o long")
+    got = sorted((r.g if r.g is not None else -1, r.o, r.n) for r in number_within_groups(df, ["g"], ["o"], "n", parts).collect())
+    want = []
+    for g in {g for g, _ in rows}:
+        for i, o in enumerate(sorted(o for gg, o in rows if gg == g)):
+            want.append((g if g is not None else -1, o, i + 1))
+    assert got == sorted(want)
