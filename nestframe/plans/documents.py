@@ -152,59 +152,67 @@ def unfilled_instructor_documents(u: University) -> DataFrame:
     return instructor_documents(u, sized)
 
 
-def migrate(u: University, out_dir: str, fill_class_sizes: bool = True, mode: str = "overwrite") -> dict[str, str]:
+def migrate(
+    u: University, out_dir: str, fill_class_sizes: bool = True, mode: str = "overwrite", parallel_writes: int = 4
+) -> dict[str, str]:
     """Validate the tables and write the four finished collections under ``out_dir``.
 
-    The distinct enrollments, enriched with their course and a flag telling
-    whether the student belongs, are materialized once in the shared
-    checkpoint folder; students, offerings, course totals and class sizes
-    are all derived from that one pass over the enrollment table.  The
-    constraint summary is written beside the collections.  Each collection
-    is overwritten as a whole, so a rerun after a stop never duplicates a
-    document.  Returns the folder of each collection.
+    The distinct enrollments, with a flag telling whether the student
+    belongs, are staged once as Parquet in the shared checkpoint folder;
+    students, offerings, course totals and class sizes all derive from that
+    one pass over the enrollment table.  The constraint report is written
+    beside the collections.  The independent writes are submitted together
+    (up to ``parallel_writes`` Spark jobs at a time) so that they share the
+    cluster instead of queueing.  Each collection is overwritten as a whole,
+    so a rerun after a stop never duplicates a document.  Returns the folder
+    of each collection.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from nestframe.plans.checks import constraint_violation_summary
     from nestframe.session import materialize
     from nestframe.sources.documents import write_collection
 
     base = out_dir.rstrip("/")
-    constraint_violation_summary(u).coalesce(1).write.mode("overwrite").parquet(f"{base}/_violations")
-
-    belonging = u.belonging_student_ids().distinct().withColumn("belongs", F.lit(True))
-    # Only keys, terms and the belonging flag are staged; course text is joined
-    # in after staging, where the students collection needs it.
-    staged = materialize(
-        u.enrollments_distinct()
-        .join(u.course_ids(), "course_id", "left_semi")
-        .join(belonging, "student_id", "left")
-        .withColumn("belongs", F.coalesce(F.col("belongs"), F.lit(False))),
-        "migration-enrollments",
-    )
-    # One small row per course and term, used by two collections; if a cached
-    # block is lost it is recomputed from the staged files.
-    sizes = staged.where(F.col("belongs")).groupBy("course_id", "semester", "year").agg(F.count(F.lit(1)).alias("num_students")).persist()
-    valid_sizes = sizes.where(F.col("semester").isNotNull() & F.col("year").isNotNull())
-    assignments = u.teaching_assignments.join(u.course_ids(), "course_id", "left_semi")
-    if fill_class_sizes:
-        sized = assignments.join(valid_sizes, ["course_id", "semester", "year"], "left").withColumn(
-            "num_students", F.coalesce(F.col("num_students"), F.lit(0)).cast("long")
-        )
-    else:
-        sized = assignments.withColumn("num_students", F.lit(0).cast("long"))
-
-    collections = {
-        "departments": department_documents(u),
-        "courses": course_documents(u, sizes),
-        "students": student_documents(u, enrollments_with_course(u, staged), distinct_rows=True),
-        "instructors": instructor_documents(u, sized),
-    }
-    paths = {}
+    pool = ThreadPoolExecutor(max_workers=max(1, parallel_writes))
     try:
-        for name, df in collections.items():
-            paths[name] = f"{base}/{name}"
-            write_collection(df, paths[name], name, mode=mode)
-    finally:
+        report = pool.submit(
+            lambda: constraint_violation_summary(u).coalesce(1).write.mode("overwrite").parquet(f"{base}/_violations")
+        )
+        belonging = u.belonging_student_ids().distinct().withColumn("belongs", F.lit(True))
+        # Only keys, terms and the belonging flag are staged; course text is joined
+        # in after staging, where the students collection needs it.
+        staged = materialize(
+            u.enrollments_distinct()
+            .join(u.course_ids(), "course_id", "left_semi")
+            .join(belonging, "student_id", "left")
+            .withColumn("belongs", F.coalesce(F.col("belongs"), F.lit(False))),
+            "migration-enrollments",
+        )
+        # One small row per course and term, used by two collections; if a cached
+        # block is lost it is recomputed from the staged files.
+        sizes = staged.where(F.col("belongs")).groupBy("course_id", "semester", "year").agg(F.count(F.lit(1)).alias("num_students")).persist()
+        valid_sizes = sizes.where(F.col("semester").isNotNull() & F.col("year").isNotNull())
+        assignments = u.teaching_assignments.join(u.course_ids(), "course_id", "left_semi")
+        if fill_class_sizes:
+            sized = assignments.join(valid_sizes, ["course_id", "semester", "year"], "left").withColumn(
+                "num_students", F.coalesce(F.col("num_students"), F.lit(0)).cast("long")
+            )
+        else:
+            sized = assignments.withColumn("num_students", F.lit(0).cast("long"))
+        collections = {
+            "students": student_documents(u, enrollments_with_course(u, staged), distinct_rows=True),
+            "courses": course_documents(u, sizes),
+            "instructors": instructor_documents(u, sized),
+            "departments": department_documents(u),
+        }
+        paths = {name: f"{base}/{name}" for name in collections}
+        writes = [pool.submit(write_collection, df, paths[name], name, mode) for name, df in collections.items()]
+        for w in writes + [report]:
+            w.result()
         sizes.unpersist()
+    finally:
+        pool.shutdown(wait=True)
     return paths
 
 
