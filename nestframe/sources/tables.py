@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestframe.schemas import LOAD_ORDER, PRIMARY_KEYS, TABLES
+from nestframe.schemas import LOAD_ORDER, MAX_LENGTHS, PRIMARY_KEYS, TABLES
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -67,8 +67,6 @@ def read_jdbc_table(
 
 def jdbc_column_types(name: str) -> str:
     """``createTableColumnTypes`` for a table: text columns as VARCHAR of their declared length."""
-    from nestframe.schemas import MAX_LENGTHS
-
     limits = {c: n for t, c, n in MAX_LENGTHS if t == name}
     return ", ".join(f"{c} VARCHAR({n})" for c, n in limits.items())
 
@@ -79,12 +77,12 @@ def write_jdbc_tables(
     mode: str = "overwrite",
     options: dict[str, str] | None = None,
     batch_size: int = 10000,
-) -> list[tuple[str, int]]:
+) -> list[str]:
     """Bulk-load registry tables into a relational store, parents before children.
 
     Each table is written by all of its partitions in parallel through batched
     inserts; the next table starts only when its parents are complete, as
-    foreign keys in the target require.  Returns (table, rows written).
+    foreign keys in the target require.  Returns the tables written, in order.
     """
     written = []
     for name in LOAD_ORDER:
