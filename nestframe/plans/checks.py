@@ -60,12 +60,14 @@ def check_unique_columns(u: University) -> DataFrame:
 
 
 def check_required_columns(u: University) -> DataFrame:
+    """Null count of every column of the six tables, zeros included, one aggregation pass per table."""
     return _union(
         [null_counts(u.table(t)).select(F.lit(t).alias("table_name"), "column_name", "null_count") for t in LOAD_ORDER]
     )
 
 
 def check_max_lengths(u: University) -> DataFrame:
+    """Distinct rows and columns whose text exceeds its declared length, counted in code points."""
     frames = []
     for t in LOAD_ORDER:
         limits = _limits(t)
@@ -79,6 +81,7 @@ def check_max_lengths(u: University) -> DataFrame:
 
 
 def check_foreign_keys(u: University) -> DataFrame:
+    """Distinct child rows whose non-null reference matches no parent key."""
     return _union(
         [
             check_foreign_key(u.table(child), PRIMARY_KEYS[child], col, u.table(parent), PRIMARY_KEYS[parent]).select(

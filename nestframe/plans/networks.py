@@ -90,6 +90,7 @@ def course_pair_counts(u: University) -> DataFrame:
 
 
 def course_pair_co_enrollment_top(u: University, k: int = 20) -> DataFrame:
+    """The k course pairs with the most students in common, ties by smaller course_a, then course_b."""
     pairs = course_pair_counts(u)
     return top_k(pairs, [F.col("shared_students").desc(), F.col("course_a").asc(), F.col("course_b").asc()], k)
 

@@ -124,6 +124,7 @@ def department_courses(u: University, department_code: str = "CS") -> DataFrame:
 
 
 def department_courses_from_documents(departments: DataFrame, department_code: str = "CS") -> DataFrame:
+    """The same listing over the departments collection: filter by code, then unnest the course summaries."""
     return (
         departments.where(F.col("code") == F.lit(department_code))
         .select(F.explode(F.arrays_zip(F.col("courses.code").alias("code"), F.col("courses.name").alias("name"))).alias("c"))
@@ -142,6 +143,7 @@ def department_student_totals(u: University) -> DataFrame:
 
 
 def department_student_totals_from_documents(departments: DataFrame) -> DataFrame:
+    """The stored totals of the departments collection."""
     return departments.select("_id", "name", "total_students")
 
 
@@ -218,6 +220,7 @@ def top_courses(u: University, k: int = 10) -> DataFrame:
 
 
 def top_courses_from_documents(courses: DataFrame, k: int = 10) -> DataFrame:
+    """The k courses of the courses collection with the highest stored totals, ties by smaller id."""
     return top_k(courses, [F.col("total_enrollments").desc(), F.col("_id").asc()], k).select("_id", "code", "name", "total_enrollments")
 
 

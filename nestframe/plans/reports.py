@@ -30,17 +30,20 @@ def _term() -> F.Column:
 
 
 def rollup_course_enrollments(u: University) -> DataFrame:
+    """Enrollment total of every belonging course: counted enrollments, retakes included, 0 if none."""
     counted = u.enrollments_counted().groupBy("course_id").agg(F.count(F.lit(1)).alias("total_enrollments"))
     return u.courses_belonging().select("course_id").join(counted, "course_id", "left").select("course_id", _zero("total_enrollments"))
 
 
 def rollup_course_offerings(u: University) -> DataFrame:
+    """Counted enrollments per belonging course and exact term, the offerings stored on course documents."""
     return u.offering_sizes().join(u.courses_belonging().select("course_id"), "course_id", "left_semi").select(
         "course_id", "semester", "year", "num_students"
     )
 
 
 def rollup_instructor_class_sizes(u: University) -> DataFrame:
+    """Class size of every assignment of a belonging instructor whose course exists."""
     return u.assignment_class_sizes().join(u.instructors_belonging().select("instructor_id"), "instructor_id", "left_semi").select(
         "assignment_id", "instructor_id", "course_id", "semester", "year", "num_students"
     )
@@ -50,12 +53,14 @@ def rollup_instructor_class_sizes(u: University) -> DataFrame:
 
 
 def enrollment_with_course(u: University) -> DataFrame:
+    """Distinct enrollments whose course exists, with its code and name: the flat extract behind student documents."""
     return u.enrollments_distinct().join(u.courses.select("course_id", "course_code", "course_name"), "course_id", "inner").select(
         "enrollment_id", "student_id", "course_id", "semester", "year", "course_code", "course_name"
     )
 
 
 def assignment_with_course(u: University) -> DataFrame:
+    """Assignments whose course exists, with its code, name and core flag: the extract behind instructor documents."""
     return u.teaching_assignments.join(u.courses.select("course_id", "course_code", "course_name", "is_core"), "course_id", "inner").select(
         "assignment_id", "instructor_id", "course_id", "semester", "year", "course_code", "course_name", "is_core"
     )
@@ -120,14 +125,17 @@ def _collisions(df: DataFrame, column: str, key: str, id_col: str, count_name: s
 
 
 def email_collisions(u: University) -> DataFrame:
+    """Student e-mails that collide once case and surrounding white space are ignored, with the students holding them."""
     return _collisions(u.students, "email", "email_key", "student_id", "students", "student_ids")
 
 
 def course_code_collisions(u: University) -> DataFrame:
+    """Course codes that collide once case and surrounding white space are ignored, with the courses holding them."""
     return _collisions(u.courses, "course_code", "code_key", "course_id", "courses", "course_ids")
 
 
 def namesake_instructors(u: University) -> DataFrame:
+    """Exact (first, last) names held by several instructors, which a name-keyed query would merge."""
     return (
         u.instructors.groupBy("first_name", "last_name")
         .agg(F.count(F.lit(1)).alias("instructors"), F.sort_array(F.collect_list("instructor_id")).alias("instructor_ids"))
@@ -136,6 +144,7 @@ def namesake_instructors(u: University) -> DataFrame:
 
 
 def semester_label_report(u: University) -> DataFrame:
+    """Every stored semester label of both tables with its row count, flagging the non-canonical spellings."""
     def labels(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("semester").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "semester", "row_count"
@@ -153,6 +162,7 @@ def semester_label_report(u: University) -> DataFrame:
 
 
 def department_core_courses(u: University) -> DataFrame:
+    """The core course ids and distinct core codes of every department, [] when it has none."""
     core = u.courses.where(F.col("is_core") == F.lit(True)).groupBy("department_id").agg(
         F.sort_array(F.collect_list("course_id")).alias("core_course_ids"),
         F.sort_array(F.collect_set("course_code")).alias("core_codes"),
@@ -178,6 +188,7 @@ def _core_sets(u: University) -> DataFrame:
 
 
 def core_coverage_by_department(u: University) -> DataFrame:
+    """For every department with core courses, the instructors who taught all of them (matched by course id)."""
     links = u.teaching_assignments.join(
         u.instructors.select("instructor_id").where(F.col("instructor_id").isNotNull()), "instructor_id", "left_semi"
     ).select("instructor_id", "course_id")
@@ -202,26 +213,31 @@ def students_covering_core(u: University) -> DataFrame:
 
 
 def courses_never_taught(u: University) -> DataFrame:
+    """Catalog courses that no teaching assignment names."""
     taught = u.teaching_assignments.select("course_id").where(F.col("course_id").isNotNull())
     return u.courses.join(taught, "course_id", "left_anti").select("course_id", "course_code")
 
 
 def courses_without_enrollments(u: University) -> DataFrame:
+    """Catalog courses that no enrollment names."""
     enrolled = u.enrollments.select("course_id").where(F.col("course_id").isNotNull())
     return u.courses.join(enrolled, "course_id", "left_anti").select("course_id", "course_code")
 
 
 def students_without_enrollments(u: University) -> DataFrame:
+    """Students with no enrollment row, the parents that get empty arrays in documents."""
     enrolled = u.enrollments.select("student_id").where(F.col("student_id").isNotNull())
     return u.students.join(enrolled, "student_id", "left_anti").select("student_id", "department_id")
 
 
 def instructors_without_assignments(u: University) -> DataFrame:
+    """Instructors with no teaching assignment."""
     teaching = u.teaching_assignments.select("instructor_id").where(F.col("instructor_id").isNotNull())
     return u.instructors.join(teaching, "instructor_id", "left_anti").select("instructor_id", "department_id")
 
 
 def taught_terms_without_enrollments(u: University) -> DataFrame:
+    """Course terms taught but without any enrollment, so without an offering entry."""
     taught = (
         u.teaching_assignments.where(F.col("semester").isNotNull() & F.col("year").isNotNull())
         .join(u.course_ids(), "course_id", "left_semi")
@@ -233,6 +249,7 @@ def taught_terms_without_enrollments(u: University) -> DataFrame:
 
 
 def enrolled_terms_without_instructor(u: University) -> DataFrame:
+    """Course terms with enrollments but no teaching assignment."""
     enrolled = (
         u.enrollments_distinct()
         .where(F.col("semester").isNotNull() & F.col("year").isNotNull())
@@ -248,6 +265,7 @@ def enrolled_terms_without_instructor(u: University) -> DataFrame:
 
 
 def top_courses_per_department(u: University, k: int = 3) -> DataFrame:
+    """The k most enrolled courses of every department, ranked 1..k, zero counts included."""
     counts = u.enrollments_valid().groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
     candidates = (
         u.courses.join(u.department_ids(), "department_id", "left_semi")
@@ -260,6 +278,7 @@ def top_courses_per_department(u: University, k: int = 3) -> DataFrame:
 
 
 def course_distinct_students(u: University) -> DataFrame:
+    """Valid enrollments and distinct students per course, showing how far retakes inflate totals."""
     per = u.enrollments_valid().groupBy("course_id").agg(
         F.count(F.lit(1)).alias("enrollments"), F.countDistinct("student_id").alias("distinct_students")
     )
@@ -267,6 +286,7 @@ def course_distinct_students(u: University) -> DataFrame:
 
 
 def course_retakes(u: University) -> DataFrame:
+    """Student-course pairs enrolled more than once, with how often and in how many exact terms."""
     return (
         u.enrollments_valid()
         .groupBy("student_id", "course_id")
@@ -276,6 +296,7 @@ def course_retakes(u: University) -> DataFrame:
 
 
 def enrollment_term_trend(u: University) -> DataFrame:
+    """Valid enrollments, active students and active courses per exact term."""
     return u.enrollments_valid().groupBy("semester", "year").agg(
         F.count(F.lit(1)).alias("enrollments"),
         F.countDistinct("student_id").alias("distinct_students"),
@@ -284,6 +305,7 @@ def enrollment_term_trend(u: University) -> DataFrame:
 
 
 def department_term_enrollments(u: University) -> DataFrame:
+    """Enrollments per offering department and exact term, with the part in core courses."""
     courses = u.courses.join(u.department_ids(), "department_id", "left_semi").select("course_id", "department_id", "is_core")
     return (
         u.enrollments_distinct()
@@ -298,6 +320,7 @@ def department_term_enrollments(u: University) -> DataFrame:
 
 
 def cross_department_enrollment_share(u: University) -> DataFrame:
+    """Per home department, the share of its students' enrollments taken in other departments' courses."""
     courses = u.courses.where(F.col("department_id").isNotNull()).select("course_id", F.col("department_id").alias("course_dept"))
     students = u.students.select("student_id", "department_id")
     per = (
@@ -320,11 +343,13 @@ def cross_department_enrollment_share(u: University) -> DataFrame:
 
 
 def student_cohort_sizes(u: University) -> DataFrame:
+    """Students per entry cohort, the year of their first valid enrollment."""
     firsts = u.enrollments_valid().where(F.col("year").isNotNull()).groupBy("student_id").agg(F.min("year").alias("cohort_year"))
     return firsts.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("students"))
 
 
 def student_course_load(u: University) -> DataFrame:
+    """Enrollments, distinct courses and distinct terms of every belonging student."""
     per = (
         u.enrollments_distinct()
         .join(u.course_ids(), "course_id", "left_semi")
@@ -359,6 +384,7 @@ def late_recorded_enrollments(u: University) -> DataFrame:
 
 
 def instructor_teaching_load(u: University) -> DataFrame:
+    """Assignments, distinct courses and distinct complete terms of every instructor."""
     per = u.teaching_assignments.where(F.col("instructor_id").isNotNull()).groupBy("instructor_id").agg(
         F.count(F.lit(1)).alias("assignments"),
         F.countDistinct("course_id").alias("distinct_courses"),
@@ -370,6 +396,7 @@ def instructor_teaching_load(u: University) -> DataFrame:
 
 
 def top_instructors_by_students(u: University, k: int = 10) -> DataFrame:
+    """The k belonging instructors with the largest summed class sizes, ties by smaller id."""
     totals = u.assignment_class_sizes().groupBy("instructor_id").agg(F.sum("num_students").alias("students_taught"))
     candidates = u.instructors_belonging().select("instructor_id").join(totals, "instructor_id", "left").select(
         "instructor_id", _zero("students_taught")
@@ -378,6 +405,7 @@ def top_instructors_by_students(u: University, k: int = 10) -> DataFrame:
 
 
 def instructors_teaching_outside_department(u: University) -> DataFrame:
+    """Per belonging instructor, how many assignments fall in other departments' courses."""
     courses = u.courses.where(F.col("department_id").isNotNull()).select("course_id", F.col("department_id").alias("course_dept"))
     people = u.instructors_belonging().select("instructor_id", "department_id")
     per = (
@@ -401,6 +429,7 @@ def instructors_teaching_outside_department(u: University) -> DataFrame:
 
 
 def department_average_class_size(u: University) -> DataFrame:
+    """Offerings and their mean size per department, null mean when it has none."""
     sizes = u.offering_sizes().join(u.courses.select("course_id", "department_id"), "course_id")
     per = sizes.groupBy("department_id").agg(F.count(F.lit(1)).alias("offerings"), F.avg("num_students").alias("avg_class_size"))
     return u.departments.select("department_id").join(per, "department_id", "left").select(
@@ -413,6 +442,7 @@ SIZE_BANDS = [1, 2, 5, 10, 20, 50, 100, 200, 500, 1000]
 
 
 def class_size_histogram(u: University) -> DataFrame:
+    """Offerings and their enrollments per fixed size band, all bands included."""
     sizes = u.offering_sizes().join(u.courses_belonging().select("course_id"), "course_id", "left_semi")
     band = F.lit(None).cast("long")
     for b in SIZE_BANDS:

@@ -50,4 +50,5 @@ def read_collection(
 
 
 def read_collections(spark: SparkSession, base: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The four collections stored under ``base``, each read with its declared schema."""
     return {n: read_collection(spark, f"{base.rstrip('/')}/{n}", n, fmt) for n in COLLECTIONS}

@@ -30,6 +30,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
 
 
 def read_tables(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The named registry tables (all six by default) read from ``source_dir`` with declared schemas."""
     return {n: read_table(spark, source_dir, n) for n in (names or LOAD_ORDER)}
 
 

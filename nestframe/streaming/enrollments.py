@@ -150,12 +150,14 @@ def stream_course_enrollment_totals(spark: SparkSession, feed: str, tables_dir:
 
 
 def stream_course_offering_counts(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True) -> DataFrame:
+    """Keep ``<out>/offerings`` current from the enrollment feed; returns the table as written."""
     counts = course_offering_counts_stream(read_stream(spark, feed, "enrollments"), _tables(spark, tables_dir, "courses"))
     run_totals(counts, f"{out_dir}/offerings", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     return spark.read.parquet(f"{out_dir}/offerings")
 
 
 def stream_term_enrollment_counts(spark: SparkSession, feed: str, out_dir: str, available_now: bool = True) -> DataFrame:
+    """Keep per-term enrollment and distinct-student counts current from the feed; returns them joined."""
     per_id, per_student = term_enrollment_counts_streams(read_stream(spark, feed, "enrollments"))
     a = run_totals(per_id, f"{out_dir}/enrollments", f"{out_dir}/_checkpoint_ids", available_now)
     b = run_totals(per_student, f"{out_dir}/students", f"{out_dir}/_checkpoint_students", available_now)
@@ -179,6 +181,7 @@ def stream_enrollment_quarantine(spark: SparkSession, feed: str, tables_dir: str
 
 
 def stream_department_student_totals(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True) -> DataFrame:
+    """Keep department student totals current from the student feed; every department, zeros included."""
     departments = _tables(spark, tables_dir, "departments")
     totals = department_student_totals_stream(read_stream(spark, feed, "students"), departments)
     run_totals(totals, f"{out_dir}/totals", f"{out_dir}/_checkpoint", available_now).awaitTermination()
