@@ -103,11 +103,12 @@ def student_enrollment_arrays(enriched: DataFrame, distinct: bool = True) -> Dat
 def student_documents(u: University, enriched: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:
     """One document per belonging student with its department and ordered enrollments.
 
-    ``enriched`` defaults to the raw enrollments with their course; pass
-    ``distinct_rows=True`` when it is already free of copies.
+    ``enriched`` defaults to the distinct enrollments with their course
+    (copies collapsed map-side by enrollment_id, then nested as plain
+    lists); pass ``distinct_rows=False`` for input that may hold copies.
     """
     if enriched is None:
-        enriched, distinct_rows = enrollments_with_course(u), False
+        enriched, distinct_rows = enrollments_with_course(u, u.enrollments_distinct()), True
     arrays = student_enrollment_arrays(enriched, distinct=not distinct_rows)
     docs = u.students.join(u.department_ref(), "department_id", "inner")
     docs = attach_children(docs, arrays, "student_id", "enrollments", _element("students", "enrollments"))

@@ -34,10 +34,11 @@ def students_in_course(u: University, course_code: str = "GEN100") -> DataFrame:
     enriched = (
         u.enrollments.select("enrollment_id", "student_id", "course_id")
         .join(matching_students, "student_id", "left_semi")
+        .dropDuplicates(["enrollment_id"])
         .join(u.courses.select("course_id", "course_code"), "course_id", "inner")
     )
-    # Only the code travels into the array; copies of an enrollment are identical, so a set removes them.
-    arrays = nest(enriched, "student_id", "course_code", {"c": "course_code"}, order_by=["enrollment_id"], distinct=True)
+    # Copies are collapsed map-side by key first; only the code travels into the array.
+    arrays = nest(enriched, "student_id", "course_code", {"c": "course_code"}, order_by=["enrollment_id"])
     return (
         u.students_belonging()
         .join(arrays, "student_id", "inner")
