@@ -207,18 +207,25 @@ def quarantine_counts(flagged: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def write_quarantine(u: University, out_dir: str) -> dict[str, str]:
-    """Write each table's kept rows to ``<out>/<table>/kept`` and rejected rows with reasons to ``.../rejected``.
+def write_quarantine(u: University, out_dir: str, parallel_writes: int = 3) -> dict[str, str]:
+    """Write each table's kept rows to ``<out>/<table>/status=kept`` and rejected rows with reasons to ``status=rejected``.
 
     Each table is flagged once and written once, split by a status partition
-    column; a rerun overwrites both parts.  Returns the folder of each table.
+    column; a rerun overwrites both parts.  The six tables are independent,
+    so their writes are submitted together (up to ``parallel_writes`` Spark
+    jobs at a time).  Returns the folder of each table.
     """
-    paths = {}
-    for t in LOAD_ORDER:
-        path = f"{out_dir.rstrip('/')}/{t}"
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths = {t: f"{out_dir.rstrip('/')}/{t}" for t in LOAD_ORDER}
+
+    def write(t: str) -> None:
         flagged = flag_invalid_rows(u, t).withColumn("status", F.when(F.size("reasons") == 0, "kept").otherwise("rejected"))
-        flagged.write.mode("overwrite").partitionBy("status").parquet(path)
-        paths[t] = path
+        flagged.write.mode("overwrite").partitionBy("status").parquet(paths[t])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for f in [pool.submit(write, t) for t in LOAD_ORDER]:
+            f.result()
     return paths
 
 
