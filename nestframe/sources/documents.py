@@ -40,10 +40,16 @@ def write_collection(
 
 
 def read_collection(
-    spark: SparkSession, path: str, name: str, fmt: str = "parquet", options: dict[str, str] | None = None
+    spark: SparkSession, path: str, name: str, fmt: str = "parquet", options: dict[str, str] | None = None, infer: bool = False
 ) -> DataFrame:
-    """Read a collection with its declared nested schema; nothing is inferred."""
-    reader = spark.read.schema(COLLECTIONS[name]).format(fmt)
+    """Read a collection with its declared nested schema; nothing is inferred.
+
+    ``infer=True`` lets the source infer the schema instead, for collections
+    written by other tools; inferred schemas can widen types, sort struct
+    fields and type always-empty arrays as strings, so declared reads are the
+    default.
+    """
+    reader = spark.read.format(fmt) if infer else spark.read.schema(COLLECTIONS[name]).format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)

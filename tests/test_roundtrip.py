@@ -38,3 +38,32 @@ def test_empty_collection_is_written_with_its_schema(spark, odd):
     write_collection(empty, path, "courses")
     back = read_collection(spark, path, "courses")
     assert back.count() == 0 and back.schema.simpleString() == COLLECTIONS["courses"].simpleString()
+
+
+def test_clustered_layout_prunes_partitions_and_row_groups(spark, odd):
+    import contextlib
+    import io
+
+    from nestframe.sources.layout import write_clustered
+    from nestframe.sources.tables import read_table
+
+    enrollments = read_table(spark, odd, "enrollments")
+    path = tempfile.mkdtemp(prefix="clustered-") + "/e"
+    write_clustered(enrollments.where("year is not null"), path, "course_id", partition_by="year")
+    back = spark.read.parquet(path).where("year = 2024 and course_id = 17")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        back.explain(mode="formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters: [isnotnull(year" in plan and "EqualTo(course_id,17)" in plan
+    assert back.count() == enrollments.where("year = 2024 and course_id = 17").count()
+
+
+def test_inferred_read_is_opt_in(spark, odd):
+    u = University.read(spark, odd)
+    path = tempfile.mkdtemp(prefix="infer-") + "/c"
+    write_collection(d.course_documents(u), path, "courses", fmt="json")
+    inferred = read_collection(spark, path, "courses", fmt="json", infer=True)
+    declared = read_collection(spark, path, "courses", fmt="json")
+    assert declared.schema.simpleString() == COLLECTIONS["courses"].simpleString()
+    assert inferred.count() == declared.count()
