@@ -13,13 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestframe.operators.integrity import (
-    check_foreign_key,
-    check_max_length,
-    check_primary_key,
-    check_unique,
-    null_counts,
-)
+from nestframe.operators.integrity import check_foreign_key, check_max_length, null_counts
 from nestframe.plans.university import University
 from nestframe.schemas import FOREIGN_KEYS, LOAD_ORDER, MAX_LENGTHS, PRIMARY_KEYS, TABLES, UNIQUE_COLUMNS
 

@@ -11,8 +11,6 @@ per-block counts are summed by a grouped aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
