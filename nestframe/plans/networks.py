@@ -80,7 +80,7 @@ def course_pair_counts(u: University) -> DataFrame:
     blocks = max(u.spark.sparkContext.defaultParallelism, -(-rows // BLOCK_ROWS))
     blocked = taken.withColumn("__block", F.pmod(F.xxhash64("student_id"), F.lit(blocks)))
 
-    def per_block(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_block(key, pdf):
         return _block_pairs(pdf)
 
     partial = blocked.groupBy("__block").applyInPandas(per_block, "course_a long, course_b long, shared long")
