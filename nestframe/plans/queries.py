@@ -196,10 +196,12 @@ def instructors_covering_core_from_documents(departments: DataFrame, instructors
         .where(F.col("c.is_core") == F.lit(True))
         .select(F.col("_id").alias("department_id"), F.col("c.code").alias("course_code"))
     )
-    links = instructors.select(F.col("_id").alias("instructor_id"), F.explode("courses_taught.course_code").alias("course_code"))
-    covered = divide(links, core, by="instructor_id", value="course_code", group=["department_id"], members="taught_courses")
-    names = instructors.select(F.col("_id").alias("instructor_id"), full_name().alias("name"))
-    return covered.join(names, "instructor_id").select("instructor_id", "name", "taught_courses")
+    # The name travels with the instructor id through the division, so the collection is read once.
+    links = instructors.select(
+        F.col("_id").alias("instructor_id"), full_name().alias("name"), F.explode("courses_taught.course_code").alias("course_code")
+    )
+    covered = divide(links, core, by=["instructor_id", "name"], value="course_code", group=["department_id"], members="taught_courses")
+    return covered.select("instructor_id", "name", "taught_courses")
 
 
 # -- top courses ---------------------------------------------------------------
