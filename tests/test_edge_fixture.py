@@ -116,3 +116,20 @@ def test_totals_sum_to_counted_enrollments(u):
     per_course = courses.select("total_enrollments", F.aggregate("offerings", F.lit(0).cast("long"), lambda a, o: a + o["num_students"]).alias("s"))
     assert per_course.where(F.col("total_enrollments") != F.col("s")).count() == 0
     assert courses.agg(F.sum("total_enrollments")).first()[0] == u.enrollments_counted().count()
+
+
+def test_migration_in_both_class_size_modes(spark, u):
+    import tempfile
+
+    from nestframe.sources.documents import read_collection
+
+    for fill, expected in ((True, [2, 2, 0]), (False, [0, 0, 0])):
+        paths = d.migrate(u, tempfile.mkdtemp(prefix="migrate-"), fill_class_sizes=fill)
+        instructors = {r["_id"]: r for r in read_collection(spark, paths["instructors"], "instructors").collect()}
+        sizes = [t["num_students"] for c in instructors[1]["courses_taught"] for t in c["semesters"]]
+        assert sizes == expected
+        deps = read_collection(spark, paths["departments"], "departments")
+        assert deps.agg(F.sum("total_students")).first()[0] == u.students_belonging().count()
+        courses = read_collection(spark, paths["courses"], "courses")
+        assert courses.agg(F.sum("total_enrollments")).first()[0] == u.enrollments_counted().count()
+        assert spark.read.parquet(paths["departments"].rsplit("/", 1)[0] + "/_violations").count() == 58
