@@ -17,10 +17,13 @@ def normalized_key(c: str | Column) -> Column:
     """Text with surrounding white space removed and every letter lower-cased.
 
     ``trim`` removes only ASCII spaces, so a regular expression strips every
-    Unicode white-space character at either end.
+    Unicode white-space character at either end: ASCII white space, the
+    Unicode separators (no-break and other spaces, line and paragraph
+    separators), the information separators U+001C-U+001F and U+0085.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    ws = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+    return F.lower(F.regexp_replace(col, f"^{ws}+|{ws}+$", ""))
 
 
 def term_rank(semester: str | Column = "semester", year: str | Column = "year") -> Column:
