@@ -94,3 +94,38 @@ def unnest(df: DataFrame, array: str, keep: Sequence[str] = (), fields: Sequence
     if fields is None:
         return exploded.select(*out, "__el.*")
     return exploded.select(*out, *[F.col(f"__el.{f}").alias(f) for f in fields])
+
+
+def nest_two_level(
+    df: DataFrame,
+    by: str | Sequence[str],
+    child: str | Sequence[str],
+    name: str,
+    inner: str,
+    inner_fields: Mapping[str, str | Column],
+    inner_order: Sequence[str],
+    child_fields: Mapping[str, str | Column],
+    child_details: DataFrame | None = None,
+) -> DataFrame:
+    """One row per ``by`` with one element per distinct ``child``, each holding its own ordered ``inner`` array.
+
+    Rows are first nested per (parent, child), ordered by ``inner_order``;
+    children are then ordered by the smallest value of the first
+    ``inner_order`` column they hold.  ``child_details``, unique on
+    ``child``, supplies child columns once per child instead of once per
+    row.  Both levels are grouped aggregations, so no child array depends on
+    the shuffle order.
+    """
+    keys = [by] if isinstance(by, str) else list(by)
+    kids = [child] if isinstance(child, str) else list(child)
+    first = inner_order[0]
+    order = [(F.col(c)).alias(f"{ORDER_FIELD}{i}") for i, c in enumerate(inner_order)]
+    names = list(inner_fields)
+    element = F.struct(*order, *_cols(inner_fields))
+    level1 = df.groupBy(*keys, *kids).agg(
+        F.min(first).alias("__first"),
+        F.transform(F.sort_array(F.collect_list(element)), lambda x: F.struct(*[x[f].alias(f) for f in names])).alias(inner),
+    )
+    if child_details is not None:
+        level1 = level1.join(child_details, kids, "inner")
+    return nest(level1, keys, name, {**child_fields, inner: inner}, order_by=["__first"])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestframe.operators.nesting import attach_children, nest
+from nestframe.operators.nesting import attach_children, nest, nest_two_level
 from nestframe.schemas import COLLECTIONS
 from nestframe.plans.university import University
 
@@ -120,20 +120,16 @@ def student_documents(u: University, enriched: DataFrame | None = None, distinct
 def instructor_course_arrays(u: University, sized_assignments: DataFrame | None = None) -> DataFrame:
     """(instructor_id, courses_taught): distinct courses by first assignment, each with its terms by assignment_id."""
     sized = sized_assignments if sized_assignments is not None else u.assignment_class_sizes()
-    per_course = sized.where(F.col("instructor_id").isNotNull()).groupBy("instructor_id", "course_id").agg(
-        F.min("assignment_id").alias("first_assignment"),
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("assignment_id", "semester", "year", "num_students"))),
-            lambda x: F.struct(x["semester"].alias("semester"), x["year"].alias("year"), x["num_students"].alias("num_students")),
-        ).alias("semesters"),
-    )
-    per_course = per_course.join(u.courses.select("course_id", "course_code", "course_name", "is_core"), "course_id", "inner")
-    return nest(
-        per_course,
-        "instructor_id",
-        "courses_taught",
-        {"course_id": "course_id", "course_code": "course_code", "course_name": "course_name", "is_core": "is_core", "semesters": "semesters"},
-        order_by=["first_assignment"],
+    return nest_two_level(
+        sized.where(F.col("instructor_id").isNotNull()),
+        by="instructor_id",
+        child="course_id",
+        name="courses_taught",
+        inner="semesters",
+        inner_fields={"semester": "semester", "year": "year", "num_students": "num_students"},
+        inner_order=["assignment_id"],
+        child_fields={"course_id": "course_id", "course_code": "course_code", "course_name": "course_name", "is_core": "is_core"},
+        child_details=u.courses.select("course_id", "course_code", "course_name", "is_core"),
     )
 
 
