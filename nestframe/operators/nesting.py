@@ -129,3 +129,30 @@ def nest_two_level(
     if child_details is not None:
         level1 = level1.join(child_details, kids, "inner")
     return nest(level1, keys, name, {**child_fields, inner: inner}, order_by=["__first"])
+
+
+def unnest_two_level(
+    df: DataFrame,
+    outer: str,
+    inner: str,
+    keep: Sequence[str] = (),
+    outer_fields: Sequence[str] = (),
+    inner_fields: Sequence[str] | None = None,
+    positions: tuple[str, str] | None = None,
+) -> DataFrame:
+    """One row per element of an array nested inside an array's elements, with the ``keep`` columns.
+
+    ``outer_fields`` are copied from the outer element onto each row;
+    ``positions`` names 1-based position columns for the outer and inner
+    element.  Empty arrays at either level give no rows.
+    """
+    if positions:
+        lvl1 = df.select(*keep, F.posexplode(outer).alias("__p1", "__o"))
+        lvl2 = lvl1.select(*keep, "__p1", "__o", F.posexplode(f"__o.{inner}").alias("__p2", "__i"))
+        pos_cols = [(F.col("__p1") + 1).cast("int").alias(positions[0]), (F.col("__p2") + 1).cast("int").alias(positions[1])]
+    else:
+        lvl1 = df.select(*keep, F.explode(outer).alias("__o"))
+        lvl2 = lvl1.select(*keep, "__o", F.explode(f"__o.{inner}").alias("__i"))
+        pos_cols = []
+    inner_cols = [F.col("__i.*")] if inner_fields is None else [F.col(f"__i.{f}").alias(f) for f in inner_fields]
+    return lvl2.select(*keep, *pos_cols, *[F.col(f"__o.{f}").alias(f) for f in outer_fields], *inner_cols)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nestframe.functions.columns import full_name
 from nestframe.operators.division import divide
-from nestframe.operators.nesting import nest
+from nestframe.operators.nesting import nest, unnest_two_level
 from nestframe.operators.ranking import top_k
 from nestframe.plans.university import University
 
@@ -93,12 +93,9 @@ def instructor_average_class_size_unfilled(u: University, instructor_id: int = 1
 
 def instructor_average_class_size_from_documents(instructors: DataFrame, instructor_id: int = 1) -> DataFrame:
     """The same mean over the instructors collection: filter by key, unnest two levels, average."""
-    terms = (
-        instructors.where(F.col("_id") == F.lit(instructor_id))
-        .select(F.explode("courses_taught").alias("c"))
-        .select(F.explode("c.semesters").alias("s"))
-    )
-    return terms.agg(F.avg("s.num_students").cast("double").alias("avg_students"))
+    mine = instructors.where(F.col("_id") == F.lit(instructor_id))
+    terms = unnest_two_level(mine, "courses_taught", "semesters", inner_fields=["num_students"])
+    return terms.agg(F.avg("num_students").cast("double").alias("avg_students"))
 
 
 def instructor_class_size_averages(u: University) -> DataFrame:

@@ -84,3 +84,19 @@ def test_numbering_within_groups_matches_ranks(spark, rows, parts):
         for i, o in enumerate(sorted(o for gg, o in rows if gg == g)):
             want.append((g if g is not None else -1, o, i + 1))
     assert got == sorted(want)
+
+
+def test_unnest_two_level_against_flatten(spark, odd):
+    from nestframe.operators.nesting import unnest_two_level
+    from nestframe.plans import documents as d
+    from nestframe.plans import reports as r
+    from nestframe.plans.university import University
+
+    u = University.read(spark, odd)
+    docs = d.instructor_documents(u)
+    flat = unnest_two_level(
+        docs.withColumnRenamed("_id", "instructor_id"), "courses_taught", "semesters", keep=["instructor_id"],
+        outer_fields=["course_id", "course_code"], positions=("course_position", "term_position"),
+    ).select("instructor_id", "course_position", "term_position", "course_id", "course_code", "semester", "year", "num_students")
+    want = r.flatten_instructor_terms(u)
+    assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
