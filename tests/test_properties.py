@@ -100,3 +100,54 @@ def test_unnest_two_level_against_flatten(spark, odd):
     ).select("instructor_id", "course_position", "term_position", "course_id", "course_code", "semester", "year", "num_students")
     want = r.flatten_instructor_terms(u)
     assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+docs = st.dictionaries(st.integers(0, 8), st.lists(st.integers(0, 50), max_size=4), max_size=8)
+updates = st.dictionaries(st.integers(0, 12), st.one_of(st.none(), st.integers(-5, 5)), max_size=8)
+
+
+@SETTINGS
+@given(doc_rows=docs, upd=updates)
+def test_update_set_keeps_rows_and_replaces_only_matches(spark, doc_rows, upd):
+    from nestframe.operators.rollups import update_set
+
+    df = spark.createDataFrame([(k, len(v), v) for k, v in doc_rows.items()], "_id int, total int, arr array<int>")
+    u = spark.createDataFrame(list(upd.items()), "_id int, new_total int")
+    out = update_set(df, u, "_id", {"total": "new_total"})
+    assert out.schema == df.schema
+    got = {r["_id"]: (r.total, list(r.arr)) for r in out.collect()}
+    want = {k: (upd[k] if k in upd else len(v), v) for k, v in doc_rows.items()}
+    assert got == want
+
+
+@SETTINGS
+@given(doc_rows=docs, adds=st.lists(st.tuples(st.integers(0, 12), st.integers(0, 1000), st.integers(0, 50)), max_size=15, unique_by=lambda t: t[1]))
+def test_update_push_appends_in_order_after_existing(spark, doc_rows, adds):
+    from pyspark.sql import types as T
+
+    from nestframe.operators.rollups import update_push
+
+    elem = T.StructType([T.StructField("v", T.IntegerType())])
+    schema = T.StructType([T.StructField("_id", T.IntegerType()), T.StructField("arr", T.ArrayType(elem))])
+    df = spark.createDataFrame([(k, [(x,) for x in v]) for k, v in doc_rows.items()], schema)
+    a = spark.createDataFrame(adds, "doc int, ord int, v int")
+    out = update_push(df, a, "_id", "arr", {"v": "v"}, order_by=["ord"], additions_key="doc")
+    assert out.schema == df.schema
+    got = {r["_id"]: [e.v for e in r.arr] for r in out.collect()}
+    want = {k: v + [x for _, _, x in sorted(t for t in adds if t[0] == k)] for k, v in doc_rows.items()}
+    assert got == want
+
+
+@SETTINGS
+@given(parents=st.lists(st.integers(0, 9), unique=True, max_size=8), kids=st.lists(st.tuples(st.integers(0, 12), st.integers(0, 99)), max_size=20))
+def test_attach_children_keeps_every_parent_once(spark, parents, kids):
+    from pyspark.sql import types as T
+
+    from nestframe.operators.nesting import attach_children, nest
+
+    p = spark.createDataFrame([(x,) for x in parents], "pid int")
+    k = spark.createDataFrame(kids, "pid int, v int")
+    nested = nest(k, "pid", "kids", {"v": "v"}, order_by=["v"])
+    out = attach_children(p, nested, "pid", "kids", T.StructType([T.StructField("v", T.IntegerType())]))
+    got = {r.pid: [e.v for e in r.kids] for r in out.collect()}
+    assert got == {x: sorted(v for pid, v in kids if pid == x) for x in parents}
