@@ -187,17 +187,21 @@ def instructors_covering_core_by_name(u: University, department_code: str = "GEN
 
 def instructors_covering_core_from_documents(departments: DataFrame, instructors: DataFrame, department_code: str = "GEN") -> DataFrame:
     """Core coverage over the collections: the divisor comes from the department document's course summaries."""
-    core = (
-        departments.where(F.col("code") == F.lit(department_code))
-        .select("_id", F.explode("courses").alias("c"))
-        .where(F.col("c.is_core") == F.lit(True))
-        .select(F.col("_id").alias("department_id"), F.col("c.code").alias("course_code"))
+    # The department document holds its course summaries, so its distinct core codes and their number come
+    # from that one row without any aggregation.
+    dept = departments.where(F.col("code") == F.lit(department_code)).select(
+        F.col("_id").alias("department_id"),
+        F.array_distinct(F.transform(F.filter("courses", lambda c: c["is_core"]), lambda c: c["code"])).alias("core"),
     )
+    core = dept.select("department_id", F.explode("core").alias("course_code")).where(F.col("course_code").isNotNull())
+    sizes = dept.select("department_id", F.size(F.filter("core", lambda x: x.isNotNull())).alias("__need"))
     # The name travels with the instructor id through the division, so the collection is read once.
     links = instructors.select(
         F.col("_id").alias("instructor_id"), full_name().alias("name"), F.explode("courses_taught.course_code").alias("course_code")
     )
-    covered = divide(links, core, by=["instructor_id", "name"], value="course_code", group=["department_id"], members="taught_courses")
+    covered = divide(
+        links, core, by=["instructor_id", "name"], value="course_code", group=["department_id"], members="taught_courses", divisor_sizes=sizes
+    )
     return covered.select("instructor_id", "name", "taught_courses")
 
 
