@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,5 +31,7 @@ def test_lookup_agrees_with_containment_query(spark, odd):
 
 def test_clustered_lookup_prunes_scan(spark, sf001):
     lookup = jobs.course_code_lookup(spark, sf001)
-    plan = lookup.where(F.col("course_code") == "GEN100")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(course_code), EqualTo(course_code,GEN100)]" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        lookup.where(F.col("course_code") == "GEN100").explain(mode="formatted")
+    assert "PushedFilters: [IsNotNull(course_code), EqualTo(course_code,GEN100)]" in out.getvalue()
