@@ -1,12 +1,13 @@
-"""Connected components of a membership graph, by distributed minimum-label propagation.
-
-Members link through shared hubs (a member may belong to many hubs).  No
-member pair is ever formed: each round, every hub takes the smallest label
-among its members and every member the smallest label among its hubs, both
-as grouped minimums with map-side combining, so a hub holding a third of all
-memberships is reduced by every task before one task merges it.  Pointer
-jumping (a member adopts the label of its label) shortens long chains.
-Labels are cut from their lineage each round in the checkpoint folder.
+"""Connected components of a graph, by alternating star contraction.
+
+Links are kept as (node, smaller node) rows.  Each round first points every
+node's larger neighbours at its smallest neighbour, then every node's smaller
+neighbours at the smallest of them.  Both steps keep the components and
+shorten every path, so a chain of any length shrinks in a logarithmic number
+of rounds, and the loop runs until a round changes nothing.  No pairs of a
+group are formed: a step is a grouped minimum with map-side combining, joined
+back to the links.  Links are cut from their lineage each round in the
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,9 +18,32 @@ from pyspark.sql import functions as F
 from nestframe.session import cut_lineage
 
 
-def connected_components(
-    members: DataFrame, node: str, hub: str | list[str], label: str = "component", max_rounds: int = 100
-) -> DataFrame:
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("__hi", "__lo"))).first())
+
+
+def link_components(links: DataFrame, left: str, right: str, node: str = "node", label: str = "component") -> DataFrame:
+    """(node, label) for every node with a link to another node; label is the smallest node it can reach.
+
+    Links are undirected.  Links with a null end and links of a node to
+    itself say nothing and are ignored.
+    """
+    a, b = F.col(left), F.col(right)
+    stars = cut_lineage(links.where(a != b).select(F.greatest(a, b).alias("__hi"), F.least(a, b).alias("__lo")).distinct())
+    before, now = None, _fingerprint(stars)
+    while now != before:
+        both = stars.select(F.col("__hi").alias("__u"), F.col("__lo").alias("__v")).union(stars.select("__lo", "__hi"))
+        least = both.groupBy("__u").agg(F.min("__v").alias("__m")).select("__u", F.least("__u", "__m").alias("__m"))
+        large = both.where(F.col("__v") > F.col("__u")).join(least, "__u").select(F.col("__v").alias("__hi"), F.col("__m").alias("__lo")).distinct()
+        least = large.groupBy("__hi").agg(F.min("__lo").alias("__m"))
+        small = large.join(least, "__hi").select(F.col("__lo").alias("__hi"), F.col("__m").alias("__lo"))
+        stars = cut_lineage(small.where(F.col("__hi") != F.col("__lo")).union(least).distinct())
+        before, now = now, _fingerprint(stars)
+    roots = stars.select(F.col("__lo").alias(node)).distinct()
+    return stars.select(F.col("__hi").alias(node), F.col("__lo").alias(label)).union(roots.select(node, F.col(node).alias(label)))
+
+
+def connected_components(members: DataFrame, node: str, hub: str | list[str], label: str = "component") -> DataFrame:
     """(node, label) where label is the smallest node of its connected component.
 
     ``members`` holds (node, hub...) rows; two nodes are connected when they
@@ -28,18 +52,8 @@ def connected_components(
     """
     hubs = [hub] if isinstance(hub, str) else list(hub)
     m = cut_lineage(members.select(node, *hubs).where(F.col(node).isNotNull()).distinct())
-    labels = cut_lineage(m.select(node).distinct().withColumn(label, F.col(node)))
-    for _ in range(max_rounds):
-        hub_min = m.join(labels, node).groupBy(*hubs).agg(F.min(label).alias("__h"))
-        via_hub = m.join(hub_min, hubs).groupBy(node).agg(F.min("__h").alias("__v"))
-        stepped = labels.join(via_hub, node, "left").select(node, F.least(F.col(label), F.coalesce("__v", F.col(label))).alias("__s"))
-        jump = stepped.select(F.col(node).alias("__j"), F.col("__s").alias("__js"))
-        new = stepped.join(jump, F.col("__s") == F.col("__j"), "left").select(
-            node, F.least(F.col("__s"), F.coalesce("__js", F.col("__s"))).alias(label)
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed(label, "__old"), node).where(F.col(label) != F.col("__old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    first = m.groupBy(*hubs).agg(F.min(node).alias("__first"))
+    links = m.join(first, hubs).select(node, "__first")
+    found = link_components(links, node, "__first", "__node", "__label")
+    nodes = m.select(node).distinct()
+    return nodes.join(found, F.col(node) == F.col("__node"), "left").select(node, F.coalesce("__label", node).alias(label))

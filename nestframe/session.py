@@ -19,42 +19,43 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, installed on the SparkContext.
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder that the session names in ``spark.checkpoint.dir``, the same for every application.
 
-    A local-mode session without ``spark.checkpoint.dir`` gets a fresh
-    temporary folder; a cluster session without it is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    A local-mode session without the setting gets a fresh temporary folder; a
+    cluster session without it is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a shared folder to run this job on a cluster")
         configured = tempfile.mkdtemp(prefix="nestframe-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return configured.rstrip("/")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """This application's checkpoint folder below ``shared_dir``, installed on the SparkContext."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
     """The folder a job writes its collections or tables to.
 
-    The same job name always maps to the same folder, so a rerun overwrites
-    its previous output instead of adding to it.
+    The same job name maps to the same folder in every application, so a
+    rerun overwrites the previous output instead of adding to it.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/nestframe-output"
+    base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_dir(spark)}/nestframe-output"
     return f"{base.rstrip('/')}/{job}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the checkpoint folder for one run's intermediate tables."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/nestframe-scratch/{job}-{uuid.uuid4().hex[:12]}"
+    """A new folder under the shared folder for one run's intermediate tables."""
+    return f"{shared_dir(spark)}/nestframe-scratch/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
