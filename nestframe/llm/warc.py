@@ -17,21 +17,17 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestframe.llm.storage import shared_store
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "manifest"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder and the folder's path there."""
-    return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
-
-
 def _record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     """One record as a gzip member of its own, so that readers can start at any record."""
     head = {"WARC-Type": kind, **{k: v for k, v in fields.items() if v is not None}, "Content-Length": len(block)}
@@ -58,7 +54,7 @@ class _Archives:
     """The archives of one task: a new one is begun when the last has reached its size."""
 
     def __init__(self, folder: str, part: int, max_bytes: int, date: str):
-        self.store, self.folder = _store(folder)
+        self.store, self.folder = shared_store(folder)
         self.part, self.max_bytes, self.date = part, max_bytes, date
         self.done: list[tuple[str, int, int, str]] = []
         self.stream = None
@@ -105,7 +101,7 @@ def write_archives(pages: DataFrame, folder: str, max_bytes: int = 1 << 30, min_
     marks = marks.distinct().withColumn("html", blank("string"))
     rows = pages.select(F.lit(1).alias("kind"), "page_id", "url", blank("string").alias("digest"), blank("long").alias("refers_to"), "html")
     ordered = marks.unionByName(rows).repartitionByRange("page_id").sortWithinPartitions("page_id", "kind", "url", "html")
-    store, path = _store(folder)
+    store, path = shared_store(folder)
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +148,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> D
     schema = RECORD + ", html string" * payloads
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _store(folder)
+        store, path = shared_store(folder)
         names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"] + ["html"] * payloads
         types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()] + [pa.string()] * payloads
         batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), types)], names)
