@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,8 +176,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     kept = [c for c in docs.columns if c not in ADDED]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by BUCKETS weights for each language
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=list(ADDED))
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shared.value.predict(t.as_py()) for t in batch["__text"]]
+            columns = [pa.array([k for k, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64())]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns], [*kept, *ADDED])
 
-    return docs.select(*kept, predict(F.col(text)).alias("__found")).select(*kept, "__found.*")
+    # One opaque step: a filter on the result cannot make Spark predict twice, as it may with a column function.
+    schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    return docs.select(*kept, F.col(text).alias("__text")).mapInArrow(predict, schema)
