@@ -91,6 +91,11 @@ def rollup_instructor_class_sizes(spark: SparkSession, source_dir: str) -> DataF
     return r.rollup_instructor_class_sizes(_u(spark, source_dir))
 
 
+def enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enrollments table as stored."""
+    return _u(spark, source_dir).enrollments
+
+
 def enrollment_with_course(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.enrollment_with_course(_u(spark, source_dir))
 
@@ -245,7 +250,7 @@ def constraint_violation_summary(spark: SparkSession, source_dir: str) -> DataFr
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write kept and rejected rows of every table, then count what was written."""
     paths = c.write_quarantine(_u(spark, source_dir), output_dir(spark, "quarantine"))
-    written = {t: spark.read.parquet(p) for t, p in paths.items()}
+    written = {t: spark.read.schema("reasons array<string>").parquet(p) for t, p in paths.items()}
     return c.quarantine_counts(written)
 
 

@@ -37,7 +37,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, null_count) for every column, zeros included, in one pass over ``df``."""
     columns = list(columns or df.columns)
-    agg = df.agg(*[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("long").alias(c) for c in columns])
+    agg = df.agg(*[F.coalesce(F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)), F.lit(0)).cast("long").alias(c) for c in columns])
     return agg.unpivot([], columns, "column_name", "null_count")
 
 

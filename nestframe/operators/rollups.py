@@ -24,7 +24,7 @@ def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "count", a
         df = df.select(*[c for c in df.columns if c != array], F.explode(array).alias("__el")).select(
             *[F.col(f"__el.{k}").alias(k) if isinstance(k, str) else k for k in keys]
         )
-        keys = [k for k in keys if isinstance(k, str)]
+        keys = df.columns
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 

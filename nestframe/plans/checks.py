@@ -171,7 +171,7 @@ def flag_invalid_rows(u: University, table: str) -> DataFrame:
     df = u.table(table).distinct()
     key = PRIMARY_KEYS[table]
     cols = TABLES[table].fieldNames()
-    reasons = [F.when(F.greatest(*[F.col(c).isNull() for c in cols]), F.lit("null_column"))]
+    reasons = [F.when(F.col(c).isNull(), F.lit(f"null_column:{c}")) for c in cols]
     reasons += [F.when(F.char_length(c) > n, F.lit(f"too_long:{c}")) for c, n in _limits(table).items()]
     shared = [(key, "duplicate_key")] + [(c, f"not_unique:{c}") for t, c in UNIQUE_COLUMNS if t == table]
     for c, reason in shared:

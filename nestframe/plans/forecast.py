@@ -1,27 +1,26 @@
 """Forecast each course's enrollment in a target term from its past offerings.
 
-Offering sizes are one small aggregate row per (course, term).  Several
-simple predictors are computed per course from the history before a term
-(the latest same-season size, means of the latest same-season sizes, a
-blend, and the latest size scaled by the course's recent growth); the one
-with the lowest mean absolute error when backtested on the three previous
-same-season terms is then applied to the target.  All of it is grouped
-aggregation over the per-course histories; only the backtest's few error
-figures reach the driver, to pick the predictor.
+A course's next size in a season is predicted by a mean of all its earlier
+sizes in that season, whose weights fall by a constant factor with age.  A
+factor of zero repeats the latest size.  Every factor is tried on every earlier
+term of the season at once, course by course.  The latest size is kept unless
+another factor's gain over it is so large and steady that the next single term
+should show it too.  Only those errors, one row per term, reach the driver.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from math import sqrt
+from statistics import mean, stdev
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestframe.functions.columns import term_rank
 from nestframe.plans.university import University
 from nestframe.schemas import SEMESTERS
 
-PREDICTORS = ["latest", "mean2", "mean3", "blend", "growth"]
+DECAYS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
 def offering_history(u: University) -> DataFrame:
@@ -36,43 +35,33 @@ def offering_history(u: University) -> DataFrame:
     )
 
 
-def _features(history: DataFrame, target: int, tag: int) -> DataFrame:
-    """Per course with an earlier offering in the target's season: every predictor's value and the actual size."""
-    before = history.where(F.col("rank") < target)
-    same = before.where(F.pmod(F.col("rank"), F.lit(3)) == target % 3)
-    seasonal = same.groupBy("course_id").agg(F.sort_array(F.collect_list(F.struct(F.col("rank"), F.col("size"))), asc=False).alias("h"))
-    recent = before.where(F.col("rank") >= target - 3).groupBy("course_id").agg(F.sum("size").alias("recent"))
-    prior = before.where((F.col("rank") >= target - 6) & (F.col("rank") < target - 3)).groupBy("course_id").agg(F.sum("size").alias("prior"))
-    actual = history.where(F.col("rank") == target).select("course_id", F.col("size").alias("actual"))
-    mean_of = lambda n: F.aggregate(F.slice("h", 1, n), F.lit(0.0), lambda a, x: a + x["size"]) / F.least(F.size("h"), F.lit(n))
-    growth = F.least(F.greatest((F.coalesce("recent", F.lit(0.0)) + 1) / (F.coalesce("prior", F.lit(0.0)) + 1), F.lit(0.5)), F.lit(2.0))
-    latest = F.col("h")[0]["size"]
-    return (
-        seasonal.join(recent, "course_id", "left")
-        .join(prior, "course_id", "left")
-        .join(actual, "course_id", "left")
-        .select(
-            F.lit(tag).alias("backtest"),
-            "course_id",
-            latest.alias("latest"),
-            mean_of(2).alias("mean2"),
-            mean_of(3).alias("mean3"),
-            ((latest + mean_of(3)) / 2).alias("blend"),
-            (latest * growth).alias("growth"),
-            F.coalesce("actual", F.lit(0.0)).alias("actual"),
-        )
-    )
+def decayed_mean(sizes: Column, decay: float) -> Column:
+    """Mean of an array of sizes, oldest first, in which each counts ``decay`` times as much as the next."""
+    zero = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("weight"))
+    add = lambda a, size: F.struct((a["total"] * decay + size).alias("total"), (a["weight"] * decay + 1).alias("weight"))
+    return F.aggregate(sizes, zero, add, lambda a: a["total"] / a["weight"])
+
+
+def choose_decay(errors: list[list[float]]) -> float:
+    """The decay to use, from the mean error of each of DECAYS in each earlier term."""
+    best, gain = DECAYS[0], 0.0
+    for k, decay in enumerate(DECAYS[1:], 1):
+        gains = [term[0] - term[k] for term in errors]
+        if len(gains) > 2 and mean(gains) > max(gain, 2 * stdev(gains) * sqrt(1 + 1 / len(gains))):
+            best, gain = decay, mean(gains)
+    return best
 
 
-def forecast_offering_enrollments(u: University, semester: str = "Fall", year: int = 2026, backtests: int = 3) -> DataFrame:
+def forecast_offering_enrollments(u: University, semester: str = "Fall", year: int = 2026) -> DataFrame:
     """(course_id, predicted_students) for every course with an earlier offering in the target's season."""
     if semester not in SEMESTERS:
         raise ValueError(f"semester must be one of {SEMESTERS}")
     target = year * 3 + SEMESTERS.index(semester)
-    history = offering_history(u).cache()
-    trials = reduce(lambda a, b: a.unionByName(b), [_features(history, target - 3 * i, i) for i in range(1, backtests + 1)])
-    errors = trials.agg(*[F.avg(F.abs(F.col(p) - F.col("actual"))).alias(p) for p in PREDICTORS]).first()
-    scores = {p: errors[p] for p in PREDICTORS if errors[p] is not None}
-    best = min(scores, key=lambda p: (scores[p], PREDICTORS.index(p))) if scores else "latest"
-    out = _features(history, target, 0).select("course_id", F.greatest(F.col(best), F.lit(0.0)).cast("double").alias("predicted_students"))
-    return out
+    season = offering_history(u).where((F.col("rank") < target) & (F.pmod("rank", F.lit(3)) == target % 3))
+    courses = season.groupBy("course_id").agg(F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("offered"))
+    courses = courses.select("course_id", "offered", F.col("offered.size").alias("sizes"))
+    trials = courses.select("sizes", F.posexplode("offered").alias("n", "actual")).where("n > 0")
+    misses = [F.avg(F.abs(decayed_mean(F.slice("sizes", F.lit(1), F.col("n")), d) - F.col("actual.size"))) for d in DECAYS]
+    errors = trials.groupBy("actual.rank").agg(*misses).collect()
+    decay = choose_decay([list(row[1:]) for row in errors])
+    return courses.select("course_id", decayed_mean(F.col("sizes"), decay).alias("predicted_students"))

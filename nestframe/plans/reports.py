@@ -214,13 +214,13 @@ def students_covering_core(u: University) -> DataFrame:
 
 def courses_never_taught(u: University) -> DataFrame:
     """Catalog courses that no teaching assignment names."""
-    taught = u.teaching_assignments.select("course_id").where(F.col("course_id").isNotNull())
+    taught = u.teaching_assignments.select("course_id").where(F.col("course_id").isNotNull()).distinct()
     return u.courses.join(taught, "course_id", "left_anti").select("course_id", "course_code")
 
 
 def courses_without_enrollments(u: University) -> DataFrame:
     """Catalog courses that no enrollment names."""
-    enrolled = u.enrollments.select("course_id").where(F.col("course_id").isNotNull())
+    enrolled = u.enrollments.select("course_id").where(F.col("course_id").isNotNull()).distinct()
     return u.courses.join(enrolled, "course_id", "left_anti").select("course_id", "course_code")
 
 
@@ -244,7 +244,7 @@ def taught_terms_without_enrollments(u: University) -> DataFrame:
         .groupBy("course_id", "semester", "year")
         .agg(F.count(F.lit(1)).alias("assignments"))
     )
-    enrolled = u.enrollments.select("course_id", "semester", "year")
+    enrolled = u.enrollments.select("course_id", "semester", "year").distinct()
     return taught.join(enrolled, ["course_id", "semester", "year"], "left_anti")
 
 
@@ -257,7 +257,7 @@ def enrolled_terms_without_instructor(u: University) -> DataFrame:
         .groupBy("course_id", "semester", "year")
         .agg(F.count(F.lit(1)).alias("enrollments"))
     )
-    taught = u.teaching_assignments.select("course_id", "semester", "year")
+    taught = u.teaching_assignments.select("course_id", "semester", "year").distinct()
     return enrolled.join(taught, ["course_id", "semester", "year"], "left_anti")
 
 
@@ -486,6 +486,8 @@ SELECT assignment_id, instructor_id, course_id, semester, year, n::BIGINT AS num
 WHERE instructor_id IN (SELECT instructor_id FROM bi)
 """
 
+ENROLLMENTS_SQL = "SELECT enrollment_id, student_id, course_id, semester, year FROM enrollments"
+
 ENROLLMENT_WITH_COURSE_SQL = _BASE + """
 SELECT ed.enrollment_id, ed.student_id, ed.course_id, ed.semester, ed.year, c.course_code, c.course_name
 FROM ed JOIN courses c USING (course_id)

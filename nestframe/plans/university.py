@@ -102,12 +102,12 @@ class University:
     # -- enrollments ---------------------------------------------------------
 
     def enrollments_distinct(self) -> DataFrame:
-        """One row per enrollment: copies share their enrollment_id, so the key alone de-duplicates.
+        """One row per enrollment: copies are identical in every column.
 
         Copies are collapsed map-side before the exchange, so even a row
         re-delivered many times reaches the shuffle at most once per task.
         """
-        return self.enrollments.dropDuplicates(["enrollment_id"])
+        return self.enrollments.distinct()
 
     def enrollments_valid(self) -> DataFrame:
         """Distinct enrollments whose student_id matches a students row and course_id a courses row."""
@@ -128,7 +128,7 @@ class University:
         if restrict is not None:
             e = e.join(restrict, list(restrict.columns), "left_semi")
         return (
-            e.dropDuplicates(["enrollment_id"])
+            e.distinct()
             .join(self.belonging_student_ids(), "student_id", "left_semi")
             .join(self.course_ids(), "course_id", "left_semi")
         )

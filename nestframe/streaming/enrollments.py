@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from nestframe.schemas import TABLES
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of ``table`` rows from the Parquet files arriving in ``folder``."""
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of ``table`` rows from the Parquet files arriving in ``folder``, all new files at once unless limited."""
+    stream = spark.readStream.schema(TABLES[table])
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
 def _publish_totals(df: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
@@ -120,8 +121,12 @@ def run_quarantine(flagged: DataFrame, clean_path: str, quarantine_path: str, ch
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{clean_path}/batch={batch_id}")
-        batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        batch.persist()  # both writes read the de-duplicated batch
+        try:
+            batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{clean_path}/batch={batch_id}")
+            batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = flagged.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -142,23 +147,23 @@ def _tables(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def stream_course_enrollment_totals(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True) -> DataFrame:
+def stream_course_enrollment_totals(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``<out>/totals`` current from the enrollment feed; returns the table as written."""
-    totals = course_enrollment_totals_stream(read_stream(spark, feed, "enrollments"), _tables(spark, tables_dir, "courses"))
+    totals = course_enrollment_totals_stream(read_stream(spark, feed, "enrollments", files_per_batch), _tables(spark, tables_dir, "courses"))
     run_totals(totals, f"{out_dir}/totals", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     return spark.read.parquet(f"{out_dir}/totals")
 
 
-def stream_course_offering_counts(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True) -> DataFrame:
+def stream_course_offering_counts(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``<out>/offerings`` current from the enrollment feed; returns the table as written."""
-    counts = course_offering_counts_stream(read_stream(spark, feed, "enrollments"), _tables(spark, tables_dir, "courses"))
+    counts = course_offering_counts_stream(read_stream(spark, feed, "enrollments", files_per_batch), _tables(spark, tables_dir, "courses"))
     run_totals(counts, f"{out_dir}/offerings", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     return spark.read.parquet(f"{out_dir}/offerings")
 
 
-def stream_term_enrollment_counts(spark: SparkSession, feed: str, out_dir: str, available_now: bool = True) -> DataFrame:
+def stream_term_enrollment_counts(spark: SparkSession, feed: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Keep per-term enrollment and distinct-student counts current from the feed; returns them joined."""
-    per_id, per_student = term_enrollment_counts_streams(read_stream(spark, feed, "enrollments"))
+    per_id, per_student = term_enrollment_counts_streams(read_stream(spark, feed, "enrollments", files_per_batch))
     a = run_totals(per_id, f"{out_dir}/enrollments", f"{out_dir}/_checkpoint_ids", available_now)
     b = run_totals(per_student, f"{out_dir}/students", f"{out_dir}/_checkpoint_students", available_now)
     a.awaitTermination()
@@ -170,20 +175,20 @@ def stream_term_enrollment_counts(spark: SparkSession, feed: str, out_dir: str,
     )
 
 
-def stream_enrollment_quarantine(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True) -> DataFrame:
+def stream_enrollment_quarantine(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Write clean and quarantined rows from the feed; returns (enrollment_id, reason) of the quarantined rows."""
     flagged = quarantine_reason_stream(
-        read_stream(spark, feed, "enrollments"), _tables(spark, tables_dir, "students"), _tables(spark, tables_dir, "courses")
+        read_stream(spark, feed, "enrollments", files_per_batch), _tables(spark, tables_dir, "students"), _tables(spark, tables_dir, "courses")
     )
     run_quarantine(flagged, f"{out_dir}/clean", f"{out_dir}/quarantine", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     schema = "enrollment_id bigint, student_id bigint, course_id bigint, semester string, year int, reason string, batch int"
     return spark.read.schema(schema).parquet(f"{out_dir}/quarantine").select("enrollment_id", "reason")
 
 
-def stream_department_student_totals(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True) -> DataFrame:
+def stream_department_student_totals(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Keep department student totals current from the student feed; every department, zeros included."""
     departments = _tables(spark, tables_dir, "departments")
-    totals = department_student_totals_stream(read_stream(spark, feed, "students"), departments)
+    totals = department_student_totals_stream(read_stream(spark, feed, "students", files_per_batch), departments)
     run_totals(totals, f"{out_dir}/totals", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     written = spark.read.schema("department_id bigint, total_students bigint").parquet(f"{out_dir}/totals")
     return departments.select("department_id").join(written, "department_id", "left").select(

@@ -1,9 +1,12 @@
+import os
 import random
 
 import duckdb
 import pytest
 
 from nestframe import jobs
+from nestframe.operators.graph import connected_components
+from nestframe.plans.forecast import choose_decay, offering_history
 from nestframe.plans import estimates as est
 from nestframe.plans import networks as net
 from nestframe.plans.university import University
@@ -123,14 +126,28 @@ def test_co_teaching_groups_match_union_find(spark, request, dataset):
     assert got == want
 
 
-def test_forecast_beats_same_season_baseline(spark, sf001):
-    u = University.read(spark, sf001)
-    pred = {r.course_id: r.predicted_students for r in jobs.forecast_offering_enrollments(spark, sf001).collect()}
-    from nestframe.plans.forecast import _features, offering_history
-
-    f = {r.course_id: (r.latest, r.actual) for r in _features(offering_history(u), 2026 * 3 + 2, 0).collect()}
-    assert set(pred) == set(f) and len(pred) > 0
-    mae = sum(abs(pred[c] - f[c][1]) for c in f) / len(f)
-    naive = sum(abs(f[c][0] - f[c][1]) for c in f) / len(f)
-    assert mae <= naive
-    assert all(v >= 0 for v in pred.values())
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_is_no_worse_than_the_latest_size(spark, folder):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pred = {r.course_id: r.predicted_students for r in jobs.forecast_offering_enrollments(spark, source).collect()}
+    sizes = {}
+    for r in offering_history(University.read(spark, source)).collect():
+        sizes.setdefault(r.course_id, {})[r.rank] = r.size
+    target = 2026 * 3 + 2
+    latest = {c: s[max(past)] for c, s in sizes.items() if (past := [k for k in s if k < target and k % 3 == target % 3])}
+    assert set(pred) == set(latest) and all(v >= 0 for v in pred.values())
+    error = lambda guess: sum(abs(guess[c] - sizes[c].get(target, 0)) for c in latest)
+    assert error(pred) <= error(latest)
+
+
+def test_a_clear_gain_is_taken_and_noise_is_not():
+    assert choose_decay([[10, 9, 8, 7, 6], [11, 9, 8, 7, 6], [10, 9, 8, 7, 5]]) == 1.0
+    assert choose_decay([[10, 4, 9, 9, 9], [4, 9, 5, 5, 5], [6, 6, 6, 6, 6]]) == 0.0
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    names = list(range(400))
+    random.Random(5).shuffle(names)
+    rows = [(n, hub) for i, n in enumerate(names) for hub in (i, i + 1)] + [(1000, 5000)]
+    got = connected_components(spark.createDataFrame(rows, "n long, h long"), "n", "h").collect()
+    assert {r.n: r.component for r in got} == {**dict.fromkeys(names, 0), 1000: 1000}
