@@ -23,7 +23,7 @@ from nestframe.plans import generate as gen
 from nestframe.plans import maintenance as m
 from nestframe.plans import networks as net
 from nestframe.plans import primitives as prim
-from nestframe.plans import suite
+from nestframe.plans import recommend, reconcile, repair, suite
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
 from nestframe.session import output_dir
@@ -192,6 +192,10 @@ def student_cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.student_cohort_sizes(_u(spark, source_dir))
 
 
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.cohort_retention(_u(spark, source_dir))
+
+
 def student_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.student_course_load(_u(spark, source_dir))
 
@@ -285,6 +289,20 @@ def migrate_university(spark: SparkSession, source_dir: str, fill_class_sizes: b
     return d.collection_counts(spark, paths)
 
 
+def reconcile_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrate the tables, then account for every source row in the collections as stored."""
+    u, path = _u(spark, source_dir), output_dir(spark, "migration")
+    d.migrate(u, path)
+    return reconcile.reconcile_migration(u, path)
+
+
+def export_document_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrate the tables, then export the stored collections as JSON Lines and return the lines written."""
+    path = output_dir(spark, "migration")
+    d.migrate(_u(spark, source_dir), path)
+    return reconcile.export_documents(spark, path, output_dir(spark, "export"))
+
+
 # -- maintenance ---------------------------------------------------------------------
 
 
@@ -316,6 +334,18 @@ def course_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def students_in_courses_by_lookup(spark: SparkSession, source_dir: str, course_codes: str = "GEN100,EE244") -> DataFrame:
+    """Write the lookup, then find the students of several courses (codes separated by commas) in it."""
+    return m.students_in_courses_by_lookup(_u(spark, source_dir), course_code_lookup(spark, source_dir), course_codes.split(","))
+
+
+def repair_registry_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the repaired tables and report how many rows each repair changed."""
+    u = _u(spark, source_dir)
+    repair.write_repaired_tables(u, output_dir(spark, "repaired"))
+    return repair.repair_counts(u)
+
+
 # -- estimates -------------------------------------------------------------------------
 
 
@@ -346,6 +376,10 @@ def forecast_offering_enrollments(spark: SparkSession, source_dir: str, semester
     return fc.forecast_offering_enrollments(_u(spark, source_dir), semester, year)
 
 
+def recommend_courses(spark: SparkSession, source_dir: str, year: int = 2026, k: int = 5) -> DataFrame:
+    return recommend.recommend_courses(_u(spark, source_dir), year, k)
+
+
 # -- generated tables ----------------------------------------------------------------------
 
 

@@ -348,6 +348,20 @@ def student_cohort_sizes(u: University) -> DataFrame:
     return firsts.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("students"))
 
 
+def cohort_retention(u: University) -> DataFrame:
+    """Share of each entry cohort that enrolls again one, two and more years after its first year.
+
+    A student's years are collected as a set, so neither copies nor many
+    enrollments in one year travel or count more than once.
+    """
+    known = u.enrollments.where(F.col("year").isNotNull()).join(u.student_ids(), "student_id", "left_semi").join(u.course_ids(), "course_id", "left_semi")
+    years = known.groupBy("student_id").agg(F.collect_set("year").alias("years"))
+    active = years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+    counts = active.groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_after")).agg(F.count(F.lit(1)).alias("students"))
+    whole = F.max("students").over(Window.partitionBy("cohort_year"))  # all are active in the entry year
+    return counts.withColumn("retention", F.col("students") / whole)
+
+
 def student_course_load(u: University) -> DataFrame:
     """Enrollments, distinct courses and distinct terms of every belonging student."""
     per = (
@@ -639,6 +653,13 @@ SELECT cohort_year, count(*)::BIGINT AS students
 FROM (SELECT student_id, min(year) AS cohort_year FROM valid WHERE year IS NOT NULL GROUP BY student_id) GROUP BY cohort_year
 """
 
+COHORT_RETENTION_SQL = _BASE + """,
+entry AS (SELECT student_id, min(year) AS cohort_year FROM valid GROUP BY student_id HAVING min(year) IS NOT NULL),
+size AS (SELECT cohort_year, count(*) AS n FROM entry GROUP BY cohort_year)
+SELECT cohort_year, year - cohort_year AS years_after, count(DISTINCT student_id) AS students, count(DISTINCT student_id) / any_value(n) AS retention
+FROM valid JOIN entry USING (student_id) JOIN size USING (cohort_year) WHERE year IS NOT NULL GROUP BY ALL
+"""
+
 STUDENT_COURSE_LOAD_SQL = _BASE + """,
 mine AS (SELECT * FROM ed WHERE course_id IN (SELECT course_id FROM courses))
 SELECT s.student_id, count(m.enrollment_id)::BIGINT AS enrollments, count(DISTINCT m.course_id)::BIGINT AS distinct_courses,

@@ -10,7 +10,7 @@ from nestframe.plans import queries as q
 from nestframe.plans.university import University
 from tests.oracle import assert_same
 
-NAMES = ["dedupe_enrollments", "dense_enrollment_keys", "write_clustered_enrollments", "course_code_lookup"]
+NAMES = ["dedupe_enrollments", "dense_enrollment_keys", "write_clustered_enrollments", "course_code_lookup", "students_in_courses_by_lookup"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -24,8 +24,8 @@ def test_lookup_agrees_with_containment_query(spark, odd):
     u = University.read(spark, odd)
     lookup = jobs.course_code_lookup(spark, odd)
     for code in ["GEN100", "cs224", "NOPE999"]:
-        via_lookup = m.students_in_course_by_lookup(u, lookup, code).select("first_name", "last_name", "email")
-        direct = q.students_in_course(u, code).select("first_name", "last_name", "email")
+        via_lookup = m.students_in_courses_by_lookup(u, lookup, [code, code]).select("first_name", "last_name", "email", "course_code")
+        direct = q.students_in_course(u, code)
         assert sorted(map(tuple, via_lookup.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
 
 

@@ -11,7 +11,7 @@ NAMES = [
     "core_coverage_by_department", "students_covering_core", "courses_never_taught", "courses_without_enrollments",
     "students_without_enrollments", "instructors_without_assignments", "taught_terms_without_enrollments",
     "enrolled_terms_without_instructor", "top_courses_per_department", "course_distinct_students", "course_retakes",
-    "enrollment_term_trend", "department_term_enrollments", "cross_department_enrollment_share", "student_cohort_sizes",
+    "enrollment_term_trend", "department_term_enrollments", "cross_department_enrollment_share", "student_cohort_sizes", "cohort_retention",
     "student_course_load", "late_recorded_enrollments", "instructor_teaching_load", "top_instructors_by_students",
     "instructors_teaching_outside_department", "department_average_class_size", "class_size_histogram",
 ]
