@@ -8,11 +8,19 @@ arrays keep their element type and no field is widened by inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestframe.schemas import COLLECTIONS
 
+#: Folders of a bucketed collection; more of them make an update rewrite less, at the price of smaller files.
+BUCKETS = 32
+
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """The folder of a bucketed collection that holds the document with this id."""
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(buckets)).cast("int")
+
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select and cast the columns of ``df`` to the declared schema of collection ``name``."""
@@ -52,7 +60,18 @@ def read_collection(
     reader = spark.read.format(fmt) if infer else spark.read.schema(COLLECTIONS[name]).format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(path)
+    docs = reader.load(path)
+    return docs if infer else docs.select(COLLECTIONS[name].names)
+
+
+def write_buckets(df: DataFrame, path: str, name: str, buckets: int = BUCKETS) -> None:
+    """Write documents to the bucket folders of a collection; folders that ``df`` has no document for stay as they are.
+
+    Each folder written is replaced whole, so ``df`` must hold all of its documents.
+    """
+    rows = conform(df, name).withColumn("bucket", bucket_of("_id", buckets))
+    writer = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(path)
 
 
 def read_collections(spark: SparkSession, base: str, fmt: str = "parquet") -> dict[str, DataFrame]:
