@@ -64,13 +64,15 @@ def read_collection(
     return docs if infer else docs.select(COLLECTIONS[name].names)
 
 
-def write_buckets(df: DataFrame, path: str, name: str, buckets: int = BUCKETS) -> None:
-    """Write documents to the bucket folders of a collection; folders that ``df`` has no document for stay as they are.
+def write_buckets(df: DataFrame, path: str, name: str, buckets: int = BUCKETS, replace_all: bool = False) -> None:
+    """Write documents to the bucket folders of a collection.
 
-    Each folder written is replaced whole, so ``df`` must hold all of its documents.
+    Folders that ``df`` has no document for stay as they are, unless
+    ``replace_all`` asks for a new collection.  Each folder written is replaced
+    whole, so ``df`` must hold all of its documents.
     """
     rows = conform(df, name).withColumn("bucket", bucket_of("_id", buckets))
-    writer = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
     writer.partitionBy("bucket").parquet(path)
 
 
