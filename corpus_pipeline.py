@@ -14,27 +14,40 @@ from nestframe.llm.simhash import simhash_groups
 from nestframe.session import materialize
 
 
+#: The columns that stages read; all others are carried along.
+FIELDS = ("doc_id", "text", "lang", "source")
+
+
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with the carried columns under names that no operator adds or replaces."""
+    return docs.toDF(*(c if c in FIELDS else f"carried_{c}" for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, and fill in the languages that are not stated."""
-    found = identify_language(docs, train_language_model(docs.select("doc_id", "text", "lang")))
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*(lang if c == "lang" else c for c in docs.columns))
+    rows = _set_apart(docs)
+    found = identify_language(rows, train_language_model(docs.select("doc_id", "text", "lang"))).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(rows.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    found = simhash_groups(docs)
-    return found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["group"]).select(docs.columns)
+    rows = _set_apart(docs)
+    found = simhash_groups(rows)
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["group"])
+    return first.select(rows.columns).toDF(*docs.columns)
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with the benchmark."""
-    return remove_contaminated(find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))).select(docs.columns)
+    found = find_benchmark_passages(_set_apart(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return remove_contaminated(found).toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put documents in training order, repeated or left out as the sources' weights ask."""
-    return training_order(plan_mix(docs, word_count("text"), CURRICULUM)).select(docs.columns)
+    rows = _set_apart(docs)
+    return training_order(plan_mix(rows, word_count("text"), CURRICULUM)).select(rows.columns).toDF(*docs.columns)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
