@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nestframe.operators.graph import connected_components
 from nestframe.operators.ranking import top_k
 from nestframe.plans.university import University
+from nestframe.session import materialize
 
 # Target number of (student, course) rows per block of the co-enrollment product.
 BLOCK_ROWS = 500_000
@@ -68,16 +69,20 @@ def _block_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def course_pair_counts(u: University) -> DataFrame:
-    """(course_a, course_b, shared_students) for every pair of courses with a student in common."""
-    taken = (
+def courses_taken(u: University) -> DataFrame:
+    """Distinct (student_id, course_id) rows whose student and course exist."""
+    return (
         u.enrollments.select("student_id", "course_id")
         .join(u.student_ids(), "student_id", "left_semi")
         .join(u.course_ids(), "course_id", "left_semi")
         .distinct()
     )
+
+
+def course_pair_counts(taken: DataFrame) -> DataFrame:
+    """(course_a, course_b, shared_students) for every pair of courses in ``taken`` with a student in common."""
     rows = taken.count()
-    blocks = max(u.spark.sparkContext.defaultParallelism, -(-rows // BLOCK_ROWS))
+    blocks = max(taken.sparkSession.sparkContext.defaultParallelism, -(-rows // BLOCK_ROWS))
     blocked = taken.withColumn("__block", F.pmod(F.xxhash64("student_id"), F.lit(blocks)))
 
     def per_block(key, pdf):
@@ -87,10 +92,26 @@ def course_pair_counts(u: University) -> DataFrame:
     return partial.groupBy("course_a", "course_b").agg(F.sum("shared").alias("shared_students"))
 
 
+def top_course_pairs(taken: DataFrame, k: int) -> DataFrame:
+    """The k course pairs of ``taken`` with the most students in common, ties by smaller course_a, then course_b.
+
+    A pair shares at most as many students as its smaller course has.  The
+    pairs among the largest courses are counted first; the k-th best of them is
+    a number that every pair of the result reaches, so courses with fewer
+    students than that cannot take part.  ``taken`` is read several times.
+    """
+    order = [F.col("shared_students").desc(), F.col("course_a").asc(), F.col("course_b").asc()]
+    sizes = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("students"))
+    largest = top_k(sizes, [F.col("students").desc(), F.col("course_id").asc()], 2 * k + 10).select("course_id")
+    reached = top_k(course_pair_counts(taken.join(largest, "course_id", "left_semi")), order, k)
+    pairs, least = reached.agg(F.count(F.lit(1)), F.min("shared_students")).first()
+    able = sizes.where(F.col("students") >= (least if pairs == k else 0)).select("course_id")
+    return top_k(course_pair_counts(taken.join(able, "course_id", "left_semi")), order, k)
+
+
 def course_pair_co_enrollment_top(u: University, k: int = 20) -> DataFrame:
     """The k course pairs with the most students in common, ties by smaller course_a, then course_b."""
-    pairs = course_pair_counts(u)
-    return top_k(pairs, [F.col("shared_students").desc(), F.col("course_a").asc(), F.col("course_b").asc()], k)
+    return top_course_pairs(materialize(courses_taken(u), "courses-taken"), k)
 
 
 COURSE_PAIR_CO_ENROLLMENT_TOP_SQL = """

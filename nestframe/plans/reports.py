@@ -70,15 +70,11 @@ def flatten_student_enrollments(u: University) -> DataFrame:
     """One row per element of the student documents' enrollment arrays, with its 1-based position.
 
     Positions are numbered within each student without a per-student window,
-    so a student with a very long history is numbered by many tasks.
+    so a student with a very long history is numbered by many tasks.  Course
+    texts are joined after that, so only narrow rows are sorted and stored.
     """
-    rows = (
-        u.enrollments_distinct()
-        .join(u.courses.select("course_id", "course_code", "course_name"), "course_id", "inner")
-        .join(u.belonging_student_ids(), "student_id", "left_semi")
-    )
-    numbered = number_within_groups(rows, ["student_id"], ["enrollment_id"], "position")
-    return numbered.select(
+    numbered = number_within_groups(u.enrollments_counted(), ["student_id"], ["enrollment_id"], "position")
+    return numbered.join(u.courses.select("course_id", "course_code", "course_name"), "course_id").select(
         "student_id", F.col("position").cast("int").alias("position"), "course_id", "course_code", "course_name", "semester", "year"
     )
 
@@ -86,16 +82,14 @@ def flatten_student_enrollments(u: University) -> DataFrame:
 def flatten_instructor_terms(u: University) -> DataFrame:
     """One row per (course, term) element of the instructor documents, two levels unnested.
 
-    Courses are ranked within an instructor over one aggregated row per
-    (instructor, course); terms are numbered within (instructor, course)
-    without a per-group window.
+    Terms are numbered within (instructor, course) without a per-group window.
+    The first term of each course then ranks the courses of an instructor.
     """
     sized = u.assignment_class_sizes().join(u.instructors_belonging().select("instructor_id"), "instructor_id", "left_semi")
-    firsts = sized.groupBy("instructor_id", "course_id").agg(F.min("assignment_id").alias("first_assignment"))
-    firsts = firsts.withColumn(
-        "course_position", F.row_number().over(Window.partitionBy("instructor_id").orderBy("first_assignment")).cast("int")
-    )
     terms = number_within_groups(sized, ["instructor_id", "course_id"], ["assignment_id"], "term_position")
+    firsts = terms.where(F.col("term_position") == 1).withColumn(
+        "course_position", F.row_number().over(Window.partitionBy("instructor_id").orderBy("assignment_id")).cast("int")
+    )
     return (
         terms.join(firsts.select("instructor_id", "course_id", "course_position"), ["instructor_id", "course_id"])
         .join(u.courses.select("course_id", "course_code"), "course_id")

@@ -48,7 +48,7 @@ def read_jdbc_table(
 
     ``dbtable`` may be a table name or a parenthesized query with an alias, so
     that a join can run in the source database; the primary key column still
-    splits the scan.
+    splits the scan.  Columns that such a query adds follow the declared ones.
     """
     schema = TABLES[name]
     reader = (
@@ -63,7 +63,8 @@ def read_jdbc_table(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     df = reader.load()
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    added = [c for c in df.columns if c.lower() not in schema.fieldNames()]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *added)
 
 
 def jdbc_column_types(name: str) -> str:

@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import combinations
+
 import os
 import random
 
@@ -99,6 +102,16 @@ def _components(pairs_by_hub):
     return parent, find
 
 
+def test_top_pairs_keep_ties_and_small_courses(spark):
+    # 40 courses of one student each tie behind three courses that share two; the k-th pair is one of the ties.
+    rows = [(s, c) for s in (1, 2) for c in (900, 901, 902)] + [(3, c) for c in range(40)]
+    taken = spark.createDataFrame(rows, "student_id long, course_id long")
+    for k in (1, 2, 3, 5, 800):
+        want = Counter((a, b) for s in (1, 2, 3) for a, b in combinations(sorted(c for t, c in rows if t == s), 2))
+        got = [tuple(r) for r in net.top_course_pairs(taken, k).collect()]
+        assert got == sorted(((a, b, n) for (a, b), n in want.items()), key=lambda r: (-r[2], r[:2]))[:k]
+
+
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_co_teaching_groups_match_union_find(spark, request, dataset):
     source = request.getfixturevalue(dataset)
