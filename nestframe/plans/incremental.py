@@ -1,14 +1,16 @@
 """Incremental maintenance of stored collections from enrollments recorded after a cutoff.
 
-Both jobs read the stored collection as it was before the new rows and
-write the updated collection to another folder, so a rerun with the same
-cutoff reproduces the same output instead of applying the rows twice.  Only
-the parents touched by new rows change; the others pass through a left join
-untouched, and no history before the cutoff is rescanned.
+The plans take the stored collection as it was before the new rows.  Only
+the parents touched by new rows change, and no history before the cutoff is
+rescanned.  ``update_stored`` applies a plan to a bucketed collection where it
+is stored: it rewrites the buckets with affected documents and notes the last
+row applied, so a rerun applies nothing twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from nestframe.operators.nesting import nest
 from nestframe.operators.rollups import update_push, update_set
 from nestframe.plans.university import University
 from nestframe.schemas import COLLECTIONS
+from nestframe.sources.documents import BUCKETS, bucket_of, held_through, read_buckets, write_buckets
 
 
 def new_enrollments(u: University, cutoff: int) -> DataFrame:
@@ -63,3 +66,32 @@ def upsert_course_rollups(courses: DataFrame, u: University, cutoff: int) -> Dat
         "total_enrollments", F.aggregate("offerings", F.lit(0).cast("long"), lambda acc, x: acc + x["num_students"])
     ).withColumn("offerings", F.col("offerings").cast(COLLECTIONS["courses"]["offerings"].dataType))
     return update_set(courses, offerings.withColumnRenamed("course_id", "_id"), "_id", {"total_enrollments": "total_enrollments", "offerings": "offerings"})
+
+
+def update_stored(
+    u: University, path: str, name: str, key: str, merge: Callable[[DataFrame, University, int], DataFrame], cutoff: int, buckets: int = BUCKETS
+) -> DataFrame:
+    """Apply ``merge`` to the stored collection ``name`` at ``path`` for the enrollments after ``cutoff``; returns the collection.
+
+    ``key`` is the enrollment column that holds the document id.  Rows that an
+    earlier update has applied are left out, whatever the cutoff.  Do not mix these
+    updates with rebuilt buckets in one collection, as those hold new rows already.
+    """
+    spark = u.spark
+    applied = max(cutoff, held_through(spark, path) or cutoff)
+    new = u.enrollments.where(F.col("enrollment_id") > applied)
+    last = new.agg(F.max("enrollment_id")).first()[0]
+    if last is not None:
+        wanted = [r[0] for r in new.where(F.col(key).isNotNull()).select(bucket_of(key, buckets)).distinct().collect()]
+        write_buckets(merge(read_buckets(spark, path, name, wanted), u, applied), path, name, buckets, wanted, last)
+    return read_buckets(spark, path, name)
+
+
+def merge_stored_students(u: University, path: str, cutoff: int) -> DataFrame:
+    """Append the enrollments after ``cutoff`` to the student documents stored at ``path``."""
+    return update_stored(u, path, "students", "student_id", merge_new_enrollments, cutoff)
+
+
+def upsert_stored_courses(u: University, path: str, cutoff: int) -> DataFrame:
+    """Bring totals and offerings of the course documents stored at ``path`` up to date with the enrollments after ``cutoff``."""
+    return update_stored(u, path, "courses", "course_id", upsert_course_rollups, cutoff)

@@ -8,13 +8,21 @@ arrays keep their element type and no field is widened by inference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from nestframe.schemas import COLLECTIONS
 
 #: Folders of a bucketed collection; more of them make an update rewrite less, at the price of smaller files.
 BUCKETS = 32
+#: One row for each write: the buckets it replaced, and whether it began a new collection.
+MANIFEST = "version long, folder string, buckets array<int>, whole boolean, through long"
 
 
 def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
@@ -64,16 +72,56 @@ def read_collection(
     return docs if infer else docs.select(COLLECTIONS[name].names)
 
 
-def write_buckets(df: DataFrame, path: str, name: str, buckets: int = BUCKETS, replace_all: bool = False) -> None:
-    """Write documents to the bucket folders of a collection.
+def _versions(spark: SparkSession, path: str) -> list[Row]:
+    """The manifest of a bucketed collection, one row for each write, oldest first; empty if there is none."""
+    try:
+        return sorted(spark.read.schema(MANIFEST).parquet(f"{path}/manifest").collect())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def write_buckets(
+    df: DataFrame, path: str, name: str, buckets: int = BUCKETS, replaced: Sequence[int] | None = None, through: int | None = None
+) -> None:
+    """Write the documents of some buckets of a collection, or of a new collection if ``replaced`` is None.
 
-    Folders that ``df`` has no document for stay as they are, unless
-    ``replace_all`` asks for a new collection.  Each folder written is replaced
-    whole, so ``df`` must hold all of its documents.
+    ``df`` must hold all documents of the ``replaced`` buckets.  They go to a
+    folder of their own, and one row added to the manifest then publishes them all at
+    once: readers see the buckets as they were or as they are now, also after a
+    stop.  ``through`` notes the last source row that the collection holds.
+    Superseded folders stay until someone deletes them.  One writer at a time.
     """
+    spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex[:12]}"
     rows = conform(df, name).withColumn("bucket", bucket_of("_id", buckets))
-    writer = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-    writer.partitionBy("bucket").parquet(path)
+    rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")
+    version = max((r.version for r in _versions(spark, path)), default=0) + 1
+    held = F.array(*map(F.lit, range(buckets) if replaced is None else replaced)).cast("array<int>")
+    entry = {"version": F.lit(version).cast("long"), "folder": F.lit(folder), "buckets": held, "whole": F.lit(replaced is None), "through": F.lit(through).cast("long")}
+    spark.range(1, numPartitions=1).select(*(value.alias(column) for column, value in entry.items())).write.mode("append").parquet(f"{path}/manifest")
+
+
+def held_through(spark: SparkSession, path: str) -> int | None:
+    """The last source row that a bucketed collection is known to hold."""
+    through = None
+    for entry in _versions(spark, path):
+        through = entry.through if entry.whole or entry.through is not None else through
+    return through
+
+
+def read_buckets(spark: SparkSession, path: str, name: str, wanted: Sequence[int] | None = None) -> DataFrame:
+    """The current documents of a bucketed collection, or of its ``wanted`` buckets."""
+    current: dict[int, str] = {}
+    for entry in _versions(spark, path):
+        current = ({} if entry.whole else current) | dict.fromkeys(entry.buckets, entry.folder)
+    folders: dict[str, list[int]] = {}
+    for bucket, folder in current.items():
+        if wanted is None or bucket in wanted:
+            folders.setdefault(folder, []).append(bucket)
+    schema = StructType([*COLLECTIONS[name].fields, StructField("bucket", IntegerType())])
+    parts = [spark.read.schema(schema).parquet(f"{path}/{folder}").where(F.col("bucket").isin(held)) for folder, held in folders.items()]
+    return reduce(DataFrame.unionByName, parts or [spark.createDataFrame([], schema)]).drop("bucket")
 
 
 def read_collections(spark: SparkSession, base: str, fmt: str = "parquet") -> dict[str, DataFrame]:
