@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestframe.llm.alignment import align_tokenizers
+from nestframe.llm.clustering import cluster_vectors
 from nestframe.llm.decontamination import find_benchmark_passages
 from nestframe.llm.language import identify_language, train_language_model
 from nestframe.llm.mixing import Schedule, plan_mix, word_count
@@ -14,6 +16,7 @@ from nestframe.llm.sharding import assign_shards, stored_size
 from nestframe.llm.simhash import simhash_groups
 from nestframe.llm.token_counts import count_tokens
 from nestframe.llm.tokens import vocabulary_path
+from nestframe.llm.url_rules import judge_urls
 from nestframe.llm.vectors import link_vectors
 from nestframe.llm.warc import read_archives, write_archives
 from nestframe.session import materialize, scratch_dir
@@ -21,6 +24,8 @@ from nestframe.session import materialize, scratch_dir
 #: Weights 5, 2 and 1 over a whole run: the heaviest sources fade, the lightest grow.
 CURRICULUM: list[Schedule] = [[(0, 6), (1, 4)], [(0, 2), (1, 2)], [(0, 0.5), (1, 1.5)]]
 SHARDS = 24
+#: Host, start of the path and verdict.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +96,20 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, packed into rows of 2,048."""
     return pack_tokens(_table(spark, folder, "documents"), vocabulary_path())
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to take, by rules on their hosts and paths."""
+    listed = F.array(*(F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in URL_RULES))
+    rules = spark.range(1).select(F.inline(listed))
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among 40, and how tight the clusters are."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of every document align under a byte-level and a SentencePiece tokenizer."""
+    return align_tokenizers(_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
