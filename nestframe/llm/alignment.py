@@ -27,13 +27,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from nestframe.llm.tokens import PATTERN, read_ranks
 from nestframe.session import materialize
 
 RADIX = 32
@@ -41,11 +42,11 @@ RADIX = 32
 FAN = 64
 #: Pairs by document in one block.
 BLOCK_PAIRS = 2_000_000
-#: Stretches of text whose alignment a task remembers, and their longest length.
-MAX_KNOWN, MAX_LENGTH = 200_000, 100
+#: Characters that are tokenized at once.
+STRETCH = 1_000_000
 SPACE = "▁"
 #: No token of either tokenizer crosses a space after a character that is not white space.
-STRETCH = regex.compile(r"(?<=\S)(?= [\s\S])")
+BOUNDARY = regex.compile(r"(?<=\S)(?= [\s\S])")
 RUN = "run long, radix int, keys binary, counts binary"
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
@@ -58,71 +59,70 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.int64)
 
 
-def align(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups and links of two lists of (token id, bytes) that cover the same bytes.
-
-    A group holds the ids of either side between two places where tokens of
-    both end.  A link is a pair of ids whose bytes overlap.
-    """
-    groups: list[tuple[list[int], list[int]]] = []
-    links, i, j, left = [], 0, 0, 0  # ``left``: how far the token of b ends after that of a
-    while i < len(a):
-        if not left:
-            groups.append(([], []))
-        step_a, step_b = left >= 0, left <= 0
-        if step_a:
-            groups[-1][0].append(a[i][0])
-            left -= a[i][1]
-        if step_b:
-            groups[-1][1].append(b[j][0])
-            left += b[j][1]
-        links.append((a[i][0], b[j][0]))
-        i, j = i + (left >= 0), j + (left <= 0)
-    return groups, links
-
-
-def pair_keys(links: Iterable[tuple[int, int]]) -> np.ndarray:
+def stretches(text: str, length: int = STRETCH) -> Iterator[str]:
+    """A text in parts of about ``length`` characters that tokenizers read independently of each other."""
+    at = 0
+    while cut := BOUNDARY.search(text, at + length):
+        yield text[at : cut.start()]
+        at = cut.start()
+    yield text[at:]
+
+
+class Aligner:
+    """Token ids, groups and links of texts under both tokenizers."""
+
+    def __init__(self, ranks: dict[bytes, int], pieces: bytes):
+        self.a = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
+        count = self.b.get_piece_size()
+        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(map(self.b.id_to_piece, range(count)))]
+        self.a_sizes, self.b_sizes = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(p) for p in self.b_bytes], np.int64)
+        self.a_sizes[list(ranks.values())] = [len(t) for t in ranks]
+        # A piece with a space anywhere but in front could cross two stretches; then texts stay whole.
+        self.whole = any(b" " in p.lstrip(b" ") for p in self.b_bytes)
+        # Each id as text before another one of its group, and at the end of its side.
+        self.names = [f"{i}{end}".encode() for size, ends in ((len(self.a_sizes), ",|"), (count, ",;")) for i in range(size) for end in ends]
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of either tokenizer for a space and the text; None if B does not give the text back."""
+        a, b = [], []
+        for part in [f" {text}"] if self.whole else stretches(f" {text}"):
+            ids = self.b.encode(part[1:])  # B adds the space
+            if b"".join(map(self.b_bytes.__getitem__, ids)) != part.encode():
+                return None
+            a.append(np.array(self.a.encode_ordinary(part), np.int64))
+            b.append(np.array(ids, np.int64))
+        return np.concatenate(a), np.concatenate(b)
+
+    def document(self, text: str | None) -> tuple[tuple[int, int, int], np.ndarray, str]:
+        """Numbers of tokens and groups, a key for each link, and the digest of the groups."""
+        found = self.tokens(text) if text else None
+        if found is None:
+            return (0, 0, 0), np.zeros(0, np.int64), ""
+        a, b = found
+        a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
+        ends = np.zeros((2, a_ends[-1] + 1), bool)
+        ends[0, a_ends] = ends[1, b_ends] = True
+        common = ends[0] & ends[1]
+        a_last, b_last = common[a_ends], common[b_ends]
+        # Between two neighbouring ends of any kind lies the overlap of exactly one token of A and one of B.
+        every = np.flatnonzero(ends[0] | ends[1])
+        links = pair_keys(a[np.searchsorted(a_ends, every)], b[np.searchsorted(b_ends, every)])
+
+        # Written group by group, a token comes after all of its own kind before it and those of the other kind in earlier groups, or for B in its own group too.
+        a_through, b_through = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.concatenate(([0], b_through))[a_last.cumsum() - a_last]] = 2 * a + a_last
+        names[np.arange(len(b)) + a_through[b_last.cumsum() - b_last]] = 2 * (len(self.a_sizes) + b) + b_last
+        groups = b"".join(map(self.names.__getitem__, names.tolist()))
+        return (len(a), len(b), len(a_through)), links, hashlib.sha256(groups[:-1]).hexdigest()
+
+
+def pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Numbers that sort pairs by radix, then second id, then first id."""
-    a, b = np.array(list(links), np.int64).reshape(-1, 2).T
     return b % RADIX << 56 | b << 28 | a
 
 
-class Aligner(dict):
-    """(numbers of tokens and groups, pair keys, groups as text) of a stretch of text; None if a tokenizer alters it."""
-
-    def __init__(self, byte_level: str, pieces: bytes):
-        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True  # their strings are ordinary text
-        self.a_bytes = {i: len(t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}  # a character stands for a byte
-        piece = lambda i: bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(SPACE, " ").encode()
-        self.b_bytes = [piece(i) for i in range(self.b.get_piece_size())]
-        # Pieces that hold a space anywhere but in front could cross two stretches; then texts stay whole.
-        self.whole = any(" " in p.lstrip(b" ").decode("utf-8", "ignore") for p in self.b_bytes)
-
-    def __missing__(self, stretch: str) -> tuple[bytes, bytes, str] | None:
-        a = [(i, self.a_bytes[i]) for i in self.a.encode(stretch, add_special_tokens=False).ids]
-        ids, data = self.b.encode(stretch[1:]), stretch.encode()
-        found = None
-        if b"".join(self.b_bytes[i] for i in ids) == data and sum(n for _, n in a) == len(data):
-            groups, links = align(a, [(i, len(self.b_bytes[i])) for i in ids])
-            text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-            found = np.array([len(a), len(ids), len(groups)], np.int64).tobytes(), pair_keys(links).tobytes(), text
-        if len(stretch) <= MAX_LENGTH:
-            if len(self) >= MAX_KNOWN:
-                self.clear()
-            self[stretch] = found
-        return found
-
-    def document(self, text: str | None) -> tuple[np.ndarray, np.ndarray, str]:
-        """Numbers of tokens and groups, pair keys, and the digest of the groups; nothing for a text that a tokenizer alters."""
-        parts = [self[s] for s in ([f" {text}"] if self.whole else STRETCH.split(f" {text}"))] if text else [None]
-        if None in parts:
-            return np.zeros(3, np.int64), np.zeros(0, np.int64), ""
-        sizes, keys, groups = zip(*parts)
-        digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-        return np.frombuffer(b"".join(sizes), np.int64).reshape(-1, 3).sum(axis=0), np.frombuffer(b"".join(keys), np.int64), digest
-
-
 def merge_runs(runs: Iterable[Iterable[tuple[int, int]]]) -> tuple[array, array]:
     """Sorted (key, count) runs merged into one in which each key occurs once, with its sum."""
     keys, counts, last = array("q"), array("q"), None
@@ -204,7 +204,7 @@ def _read(files: Broadcast, block_pairs: int):
             for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
                 sizes, pairs, digest = aligner.document(text.as_py())
                 keys, links = np.unique(pairs, return_counts=True)
-                rows.append((doc_id, *sizes.tolist(), len(pairs), digest, len(keys)))
+                rows.append((doc_id, *sizes, len(pairs), digest, len(keys)))
                 held.append((keys, links))
                 size += len(keys) + 1
                 if size >= block_pairs:
@@ -228,10 +228,10 @@ def _results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*given[:5], *(pa.array(np.diff(s)) for s in sums), given[5]], ["id", *COUNTS, "groups_sha256"])
 
 
-def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, text: str = "text", id_col: str = "doc_id", block_pairs: int = BLOCK_PAIRS) -> DataFrame:
+def align_tokenizers(docs: DataFrame, ranks: str, pieces: str, text: str = "text", id_col: str = "doc_id", block_pairs: int = BLOCK_PAIRS) -> DataFrame:
     """One row for each row of ``docs``: its id and how its tokens under two tokenizers align.
 
-    ``byte_level`` is the JSON file of a byte-level tokenizer (A) that reads a
+    ``ranks`` is the vocabulary file of a byte-level tokenizer (A), which reads a
     space and the text, ``pieces`` the model file of a SentencePiece tokenizer
     (B) that adds that space itself.  ``n_a`` and ``n_b`` count tokens, ``n_groups``
     the groups between common ends, and ``n_links`` the pairs of tokens that
@@ -242,10 +242,10 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, text: str =
 
     Null and empty texts, and texts that B does not give back byte for byte, have
     no tokens, zeros and an empty digest.  Repeated rows count as often as they
-    occur.  A very long text is aligned as a whole, in memory in proportion to it.  Other columns are not read, and an empty table gives an empty result.
+    occur.  A very long text takes memory in proportion to its length.  Other columns are not read, and an empty table gives an empty result.
     """
     session, ids = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-    files = session.sparkContext.broadcast((Path(byte_level).read_text(encoding="utf-8"), Path(pieces).read_bytes()))  # as large as the vocabulary files
+    files = session.sparkContext.broadcast((read_ranks(ranks), Path(pieces).read_bytes()))  # as large as the vocabulary files
     lists = ", ".join(f"{c} array<long>" for c in COUNTS[:4])
     schema = f"run long, ids array<{ids}>, {lists}, digests array<string>, sizes array<long>, at binary, links binary, runs array<struct<radix:int,keys:binary,counts:binary>>"
     blocks = materialize(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(_read(files, block_pairs), schema), "aligned-blocks")

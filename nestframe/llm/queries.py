@@ -112,4 +112,4 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of every document align under a byte-level and a SentencePiece tokenizer."""
-    return align_tokenizers(_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    return align_tokenizers(_table(spark, folder, "documents"), vocabulary_path(), vocabulary_path("piece_bpe_32k.model"))

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nestframe.llm import alignment
-from nestframe.llm.alignment import align_tokenizers
+from nestframe.llm.alignment import align_tokenizers, stretches
 from nestframe.llm.tokens import vocabulary_path
 from tests.llm.corpus import SCHEMA, documents, sentence
 
@@ -18,13 +18,12 @@ ODD = ["▁", "a▁b c", " ", "  ", "a ", " a  b ", "a\n b \t c\r\n\r\n  d", "
 
 
 def _files():
-    return vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    return vocabulary_path(), vocabulary_path("piece_bpe_32k.model")
 
 
 def _expected(rows):
     """Whole texts encoded at once; links found by comparing all token ranges of a group."""
-    a_file, b_file = _files()
-    a, b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
+    a, b = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")), SentencePieceProcessor(model_file=_files()[1])
     a.encode_special_tokens = True
     found, counts = [], Counter()
     for doc_id, text, *_ in rows:
@@ -51,6 +50,17 @@ def _expected(rows):
     return sorted((i, *d[:4], sum(counts[p] == best[p[1]] for p in links), sum(counts[p] for p in links), d[4]) for i, d, links in found)
 
 
+def test_stretches_are_independent():
+    rng = random.Random(2)
+    a, b = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")), SentencePieceProcessor(model_file=_files()[1])
+    for _ in range(300):
+        text = " " + "".join(rng.choice("ab. é\n\t語'1   ") for _ in range(rng.randint(1, 80)))
+        parts = list(stretches(text, 3))
+        assert "".join(parts) == text
+        assert [i for p in parts for i in a.encode(p).ids] == a.encode(text).ids
+        assert [i for p in parts for i in b.encode(p[1:])] == b.encode(text[1:])
+
+
 @pytest.mark.parametrize("fan", [2, 64])
 def test_alignment_matches_whole_texts(spark, monkeypatch, fan):
     monkeypatch.setattr(alignment.count_pairs, "__defaults__", (fan,))
