@@ -2,9 +2,9 @@
 
 The plans take the stored collection as it was before the new rows.  Only
 the parents touched by new rows change, and no history before the cutoff is
-rescanned.  ``update_stored`` applies a plan to a bucketed collection where it
-is stored: it rewrites the buckets with affected documents and notes the last
-row applied, so a rerun applies nothing twice.
+rescanned.  ``update_stored`` applies a plan to the affected documents of a
+collection where it is stored and notes the last row applied, so a rerun applies
+nothing twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from nestframe.operators.nesting import nest
 from nestframe.operators.rollups import update_push, update_set
 from nestframe.plans.university import University
 from nestframe.schemas import COLLECTIONS
-from nestframe.sources.documents import BUCKETS, bucket_of, held_through, read_buckets, write_buckets
+from nestframe.session import materialize
+from nestframe.sources.buckets import DOCUMENTS_PER_BUCKET, read_buckets, replace_documents, stored_state
 
 
 def new_enrollments(u: University, cutoff: int) -> DataFrame:
@@ -69,29 +70,30 @@ def upsert_course_rollups(courses: DataFrame, u: University, cutoff: int) -> Dat
 
 
 def update_stored(
-    u: University, path: str, name: str, key: str, merge: Callable[[DataFrame, University, int], DataFrame], cutoff: int, buckets: int = BUCKETS
+    u: University, path: str, name: str, key: str, merge: Callable[[DataFrame, University, int], DataFrame], cutoff: int, per_bucket: int = DOCUMENTS_PER_BUCKET
 ) -> DataFrame:
     """Apply ``merge`` to the stored collection ``name`` at ``path`` for the enrollments after ``cutoff``; returns the collection.
 
-    ``key`` is the enrollment column that holds the document id.  Rows that an
-    earlier update has applied are left out, whatever the cutoff.  Do not mix these
-    updates with rebuilt buckets in one collection, as those hold new rows already.
+    ``key`` is the enrollment column that holds the document id.  Only documents
+    with new rows are merged.  Rows that an earlier update has applied are left out, whatever the cutoff.  Do not mix these
+    updates with rebuilt documents in one collection, as those hold new rows already.
     """
-    spark = u.spark
-    applied = max(cutoff, held_through(spark, path) or cutoff)
+    spark, through = u.spark, stored_state(u.spark, path).through
+    applied = cutoff if through is None else max(cutoff, through)
     new = u.enrollments.where(F.col("enrollment_id") > applied)
     last = new.agg(F.max("enrollment_id")).first()[0]
     if last is not None:
-        wanted = [r[0] for r in new.where(F.col(key).isNotNull()).select(bucket_of(key, buckets)).distinct().collect()]
-        write_buckets(merge(read_buckets(spark, path, name, wanted), u, applied), path, name, buckets, wanted, last)
+        ids = materialize(new.select(F.col(key).alias("_id")).where("_id IS NOT NULL").distinct(), f"touched-{name}")
+        merged = materialize(merge(read_buckets(spark, path, name, ids), u, applied), f"merged-{name}")
+        replace_documents(ids, merged, path, name, per_bucket, last)
     return read_buckets(spark, path, name)
 
 
-def merge_stored_students(u: University, path: str, cutoff: int) -> DataFrame:
+def merge_stored_students(u: University, path: str, cutoff: int, per_bucket: int = DOCUMENTS_PER_BUCKET) -> DataFrame:
     """Append the enrollments after ``cutoff`` to the student documents stored at ``path``."""
-    return update_stored(u, path, "students", "student_id", merge_new_enrollments, cutoff)
+    return update_stored(u, path, "students", "student_id", merge_new_enrollments, cutoff, per_bucket)
 
 
-def upsert_stored_courses(u: University, path: str, cutoff: int) -> DataFrame:
+def upsert_stored_courses(u: University, path: str, cutoff: int, per_bucket: int = DOCUMENTS_PER_BUCKET) -> DataFrame:
     """Bring totals and offerings of the course documents stored at ``path`` up to date with the enrollments after ``cutoff``."""
-    return update_stored(u, path, "courses", "course_id", upsert_course_rollups, cutoff)
+    return update_stored(u, path, "courses", "course_id", upsert_course_rollups, cutoff, per_bucket)
