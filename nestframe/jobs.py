@@ -23,9 +23,10 @@ from nestframe.plans import generate as gen
 from nestframe.plans import maintenance as m
 from nestframe.plans import networks as net
 from nestframe.plans import primitives as prim
-from nestframe.plans import recommend, reconcile, repair, suite
+from nestframe.plans import fields, namesakes, recommend, reconcile, repair, restore, suite, timetable
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
+from nestframe.schemas import COLLECTIONS
 from nestframe.session import output_dir
 from nestframe.sources.documents import read_collection, write_collection
 
@@ -303,6 +304,19 @@ def export_document_collections(spark: SparkSession, source_dir: str) -> DataFra
     return reconcile.export_documents(spark, path, output_dir(spark, "export"))
 
 
+def profile_document_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the stored collections, then list the fields that are found in the exported lines."""
+    export_document_collections(spark, source_dir)
+    return fields.profile_exports(spark, {name: f"{output_dir(spark, 'export')}/{name}" for name in COLLECTIONS})
+
+
+def restore_registry_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrate the tables, then build them anew from the stored collections alone."""
+    path = output_dir(spark, "migration")
+    d.migrate(_u(spark, source_dir), path)
+    return restore.restore_registry(spark, path, output_dir(spark, "restored"))
+
+
 # -- maintenance ---------------------------------------------------------------------
 
 
@@ -330,7 +344,7 @@ def course_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     df = m.course_code_lookup(_u(spark, source_dir))
     from nestframe.sources.layout import write_clustered
 
-    write_clustered(df, path, "course_code")
+    write_clustered(df, path, "course_code", bloom=["student_id"])
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -339,6 +353,19 @@ def students_in_courses_by_lookup(spark: SparkSession, source_dir: str, course_c
     return m.students_in_courses_by_lookup(_u(spark, source_dir), course_code_lookup(spark, source_dir), course_codes.split(","))
 
 
+def course_codes_by_lookup(spark: SparkSession, source_dir: str, student_ids: str = "1,2,3") -> DataFrame:
+    """Write the lookup, then read the course codes of some students (ids separated by commas) from it."""
+    return m.course_codes_by_lookup(course_code_lookup(spark, source_dir), [int(i) for i in str(student_ids).split(",")])
+
+
+def write_enrollment_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write enrollments clustered by course and student at once and return them as written."""
+    path = output_dir(spark, "enrollments_curve")
+    u = _u(spark, source_dir)
+    m.write_enrollment_curve(u, path)
+    return spark.read.schema(u.enrollments.schema).parquet(path)
+
+
 def repair_registry_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the repaired tables and report how many rows each repair changed."""
     u = _u(spark, source_dir)
@@ -376,6 +403,14 @@ def forecast_offering_enrollments(spark: SparkSession, source_dir: str, semester
     return fc.forecast_offering_enrollments(_u(spark, source_dir), semester, year)
 
 
+def exam_timetable(spark: SparkSession, source_dir: str, semester: str = "Fall", year: int = 2026, slots: int = 20) -> DataFrame:
+    return timetable.exam_timetable(_u(spark, source_dir), semester, year, slots)
+
+
+def double_registration_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return namesakes.double_registration_candidates(_u(spark, source_dir))
+
+
 def recommend_courses(spark: SparkSession, source_dir: str, year: int = 2026, k: int = 5) -> DataFrame:
     return recommend.recommend_courses(_u(spark, source_dir), year, k)
 
@@ -409,6 +444,11 @@ def generate_teaching_assignments(spark: SparkSession, source_dir: str, n: int =
     )
 
 
+def generate_registry(spark: SparkSession, source_dir: str, size: int = 1000, skew: float = 1, seed: int = 42) -> DataFrame:
+    """Write all six tables of a made-up registry over the given departments, and count the enrollments of its courses."""
+    return gen.generate_registry(spark, _u(spark, source_dir).departments, output_dir(spark, "generated"), size, skew, seed)
+
+
 def load_relational_tables(spark: SparkSession, source_dir: str, database: str = "registry") -> DataFrame:
     """Load the six tables into the session catalog, parents before children; (table_name, rows) loaded."""
     return suite.load_catalog_tables(_u(spark, source_dir).tables(), database, output_dir(spark, "catalog"))

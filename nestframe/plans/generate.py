@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from nestframe.functions.columns import uniform_draw
 from nestframe.operators.integrity import assign_surrogate_key
-from nestframe.schemas import SEMESTERS
+from nestframe.operators.sampling import draw_weighted
+from nestframe.schemas import SEMESTERS, TABLES
+from nestframe.sources.tables import read_table, table_path
 
 # Invented name parts for generated people.
 FIRST_NAMES = [
@@ -95,25 +97,53 @@ def generate_people(spark: SparkSession, departments: DataFrame, role: str = "st
     )
 
 
-def _generate_links(spark: SparkSession, people: DataFrame, person_key: str, courses: DataFrame, n: int, seed: int, id_name: str, tag: str) -> DataFrame:
+def _generate_links(
+    spark: SparkSession, people: DataFrame, person_key: str, courses: DataFrame, n: int, seed: int, id_name: str, tag: str, weight: str | None = None
+) -> DataFrame:
     rows = spark.range(1, n + 1).withColumnRenamed("id", id_name)
     rows = _draw_parent(rows, people, person_key, person_key, seed, f"{tag}.person", id_name)
-    rows = _draw_parent(rows, courses, "course_id", "course_id", seed, f"{tag}.course", id_name)
-    semesters = [SEMESTERS[2], SEMESTERS[0], SEMESTERS[1]]
+    if weight:
+        rows = draw_weighted(rows, id_name, courses, "course_id", weight, seed, f"{tag}.course")
+    else:
+        rows = _draw_parent(rows, courses, "course_id", "course_id", seed, f"{tag}.course", id_name)
     return rows.select(
         id_name,
         person_key,
         "course_id",
-        _pick(semesters, seed, f"{tag}.semester", id_name).alias("semester"),
+        _pick(SEMESTERS, seed, f"{tag}.semester", id_name).alias("semester"),
         (F.lit(2020) + uniform_draw(seed, f"{tag}.year", id_name, 4)).cast("int").alias("year"),
     )
 
 
-def generate_enrollments(spark: SparkSession, students: DataFrame, courses: DataFrame, n: int = 200, seed: int = 42) -> DataFrame:
-    """n enrollments drawn with replacement over students and courses, three semesters and 2020-2023."""
-    return _generate_links(spark, students, "student_id", courses, n, seed, "enrollment_id", "enrollment")
+def generate_enrollments(spark: SparkSession, students: DataFrame, courses: DataFrame, n: int = 200, seed: int = 42, weight: str | None = None) -> DataFrame:
+    """n enrollments drawn with replacement over students and courses, three semesters and 2020-2023.
+
+    ``weight`` names a column of ``courses``, each of them once, that makes some more popular than others.
+    """
+    return _generate_links(spark, students, "student_id", courses, n, seed, "enrollment_id", "enrollment", weight)
 
 
 def generate_teaching_assignments(spark: SparkSession, instructors: DataFrame, courses: DataFrame, n: int = 50, seed: int = 42) -> DataFrame:
     """n teaching assignments drawn with replacement over instructors and courses, three semesters and 2020-2023."""
     return _generate_links(spark, instructors, "instructor_id", courses, n, seed, "assignment_id", "assignment")
+
+
+def generate_registry(spark: SparkSession, departments: DataFrame, out_dir: str, size: int = 1000, skew: float = 1, seed: int = 42) -> DataFrame:
+    """Write a complete registry over the given departments to ``out_dir``, replacing an earlier one; returns (course_id, enrollments).
+
+    It holds 20 courses, 100 students, 20 instructors, 200 enrollments and 50
+    teaching assignments, each times ``size``.  The course with id r is drawn with
+    a chance in proportion to 1 / r^``skew``.  The folder can be read like any other registry.
+    """
+    write = lambda name, df: df.select(TABLES[name].names).write.mode("overwrite").parquet(table_path(out_dir, name))
+    read = lambda name: read_table(spark, out_dir, name)
+    person = lambda role, n: generate_people(spark, departments, role, n * size, seed).withColumnRenamed("person_id", f"{role}_id")
+    write("departments", departments)
+    write("courses", generate_course_catalog(spark, departments, 20 * size, seed))
+    write("students", person("student", 100))
+    write("instructors", person("instructor", 20))
+    weighted = read("courses").select("course_id", F.pow(F.col("course_id").cast("double"), F.lit(-float(skew))).alias("weight"))
+    write("enrollments", generate_enrollments(spark, read("students"), weighted, 200 * size, seed, "weight"))
+    write("teaching_assignments", generate_teaching_assignments(spark, read("instructors"), read("courses"), 50 * size, seed))
+    drawn = read("enrollments").groupBy("course_id").agg(F.count(F.lit(1)).alias("enrollments"))
+    return read("courses").select("course_id").join(drawn, "course_id", "left").fillna(0, ["enrollments"])

@@ -210,7 +210,7 @@ def instructors_covering_core_from_documents(departments: DataFrame, instructors
 
 def course_totals(u: University) -> DataFrame:
     """(course_id, total_enrollments) for every belonging course, zeros included."""
-    counted = u.enrollments_counted().groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
+    counted = u.enrollments_counted(columns=[]).groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
     return u.courses_belonging().select("course_id").join(counted, "course_id", "left").select(
         "course_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("total_enrollments")
     )

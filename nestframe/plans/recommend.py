@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestframe.operators.ranking import top_k
 from nestframe.plans.university import University
 from nestframe.session import materialize
 
@@ -30,10 +31,13 @@ def recommend_courses(u: University, year: int = 2026, k: int = 5) -> DataFrame:
 
     by_department = taken.select("department_id", F.explode("taken").alias("course_id")).groupBy("department_id", "course_id").agg(F.count(F.lit(1)).alias("n"))
     overall = u.course_ids().distinct().join(by_department.groupBy("course_id").agg(F.sum("n").alias("n")), "course_id", "left").fillna(0, ["n"])
-    popular = _ranked(overall).first()["ranked"]  # the catalog's ids, once
+    # Of a ranking nobody needs more than the courses taken and k others; half of the general one may repeat the department's.
+    wanted = F.size("taken") + k
+    longest = taken.agg(F.max(wanted)).first()[0] or k
+    popular = [r.course_id for r in top_k(overall, [F.col("n").desc(), F.col("course_id").asc()], 2 * longest).collect()]
     local = _ranked(by_department.where(F.col("department_id").isNotNull()), "department_id")
-    everywhere = F.lit(popular).cast("array<long>")
-    order = F.concat(F.coalesce("ranked", F.array().cast("array<long>")), everywhere)
+    own = F.slice(F.coalesce("ranked", F.array().cast("array<long>")), F.lit(1), wanted)
+    order = F.concat(own, F.slice(F.lit(popular).cast("array<long>"), F.lit(1), 2 * wanted))
     chosen = F.slice(F.array_except(order, "taken"), 1, k)
     picks = taken.join(local, "department_id", "left").select("student_id", F.posexplode(chosen).alias("rank", "course_id"))
     return picks.select("student_id", (F.col("rank") + 1).alias("rank"), "course_id")

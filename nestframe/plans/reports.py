@@ -31,7 +31,7 @@ def _term() -> F.Column:
 
 def rollup_course_enrollments(u: University) -> DataFrame:
     """Enrollment total of every belonging course: counted enrollments, retakes included, 0 if none."""
-    counted = u.enrollments_counted().groupBy("course_id").agg(F.count(F.lit(1)).alias("total_enrollments"))
+    counted = u.enrollments_counted(columns=[]).groupBy("course_id").agg(F.count(F.lit(1)).alias("total_enrollments"))
     return u.courses_belonging().select("course_id").join(counted, "course_id", "left").select("course_id", _zero("total_enrollments"))
 
 

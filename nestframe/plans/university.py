@@ -15,6 +15,7 @@ in the shared checkpoint folder instead of recomputing it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,18 +118,19 @@ class University:
             .join(self.course_ids(), "course_id", "left_semi")
         )
 
-    def enrollments_counted(self, restrict: DataFrame | None = None) -> DataFrame:
-        """Distinct enrollments whose course_id matches a course and whose student belongs.
+    def enrollments_counted(self, restrict: DataFrame | None = None, columns: Sequence[str] = ("semester", "year")) -> DataFrame:
+        """Distinct enrollments whose course_id matches a course and whose student belongs: their three ids and ``columns``.
 
         ``restrict`` is a semi-join filter on columns of enrollments, applied
         before copies are removed: copies are identical rows, so filtering
-        first gives the same rows while shuffling only the survivors.
+        first gives the same rows while shuffling only the survivors.  For the
+        same reason columns that the caller does not name can be dropped first.
         """
         e = self.enrollments
         if restrict is not None:
             e = e.join(restrict, list(restrict.columns), "left_semi")
         return (
-            e.distinct()
+            e.select("enrollment_id", "student_id", "course_id", *columns).distinct()
             .join(self.belonging_student_ids(), "student_id", "left_semi")
             .join(self.course_ids(), "course_id", "left_semi")
         )
