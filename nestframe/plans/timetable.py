@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nestframe.plans.networks import course_pair_counts
 from nestframe.plans.university import University
-from nestframe.session import cut_lineage, materialize
+from nestframe.session import materialize
 
 
 def students_by_course(u: University, semester: str, year: int) -> DataFrame:
@@ -60,10 +60,9 @@ def exam_timetable(u: University, semester: str, year: int, slots: int = 20) ->
     links = materialize(both, "exam-conflicts")
     sizes = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("students"))
     start = (F.pmod(F.xxhash64("course_id"), F.lit(slots)) + 1).cast("int")
-    placed = cut_lineage(sizes.select("course_id", start.alias("slot"), "students", F.lit(True).alias("moved")))
+    placed = materialize(sizes.select("course_id", start.alias("slot"), "students", F.lit(True).alias("moved")), "exam-slots")
     while placed.where("moved").limit(1).count():
         moves = _moves(links, placed, slots)
-        placed = cut_lineage(
-            placed.join(moves, "course_id", "left").select("course_id", F.coalesce("target", "slot").alias("slot"), "students", F.col("target").isNotNull().alias("moved"))
-        )
+        after = placed.join(moves, "course_id", "left")
+        placed = materialize(after.select("course_id", F.coalesce("target", "slot").alias("slot"), "students", F.col("target").isNotNull().alias("moved")), "exam-slots")
     return placed.select("course_id", "slot", "students")
