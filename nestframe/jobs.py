@@ -23,7 +23,7 @@ from nestframe.plans import generate as gen
 from nestframe.plans import maintenance as m
 from nestframe.plans import networks as net
 from nestframe.plans import primitives as prim
-from nestframe.plans import fields, namesakes, recommend, reconcile, repair, restore, suite, timetable
+from nestframe.plans import fields, namesakes, recommend, reconcile, repair, restore, retention, suite, timetable
 from nestframe.plans import reports as r
 from nestframe.plans.university import University
 from nestframe.schemas import COLLECTIONS
@@ -411,6 +411,10 @@ def double_registration_candidates(spark: SparkSession, source_dir: str) -> Data
     return namesakes.double_registration_candidates(_u(spark, source_dir))
 
 
+def predict_returning_students(spark: SparkSession, source_dir: str, year: int = 2026) -> DataFrame:
+    return retention.predict_returning_students(_u(spark, source_dir), year)
+
+
 def recommend_courses(spark: SparkSession, source_dir: str, year: int = 2026, k: int = 5) -> DataFrame:
     return recommend.recommend_courses(_u(spark, source_dir), year, k)
 
