@@ -90,7 +90,7 @@ def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates it belongs to."""
-    return simhash_groups(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "fingerprint", "component_id")
+    return simhash_groups(_table(spark, folder, "documents"), only_ids=True).drop("group")
 
 
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:

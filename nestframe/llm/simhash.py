@@ -3,7 +3,7 @@
 A fingerprint is eight bytes at eight positions.  Two fingerprints that differ
 in at most three bits share at least five of these positional bytes.  The
 inverted index posts each fingerprint under sets of positional bytes chosen so
-that any five shared bytes contain a whole set; a set of three or four bytes is
+that any five shared bytes contain a whole set; a set of four bytes is
 so much rarer than a single one that its postings stay short.  For two fingerprints that
 meet in a posting the shared positional bytes are tallied, pairs below the
 guaranteed count are dropped, and the differing bits of the rest are counted.
@@ -26,8 +26,8 @@ from nestframe.session import materialize
 
 BYTES = 8
 ADDED = ("fingerprint", "component_id", "group")
-#: From so many fingerprints on, postings are keyed by four bytes instead of three; either way finds the same links.
-WIDE_FROM = 2_000_000
+#: Bytes that key a posting: few enough to find all links, and so many that postings stay short.
+WIDTH = 4
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -113,7 +113,7 @@ def _link(max_bits: int):
 def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """(a, b) links that connect all distinct ``f`` (signed 64-bit) differing in at most ``max_bits`` bits, chains included."""
     matches = BYTES - max_bits
-    width = min(matches, 4 if prints.count() >= WIDE_FROM else 3)
+    width = min(matches, WIDTH)
     mask = lambda positions: sum(255 << 8 * k for k in positions)
     signed = lambda n: n - (1 << 64) if n >> 63 else n
     keys = [F.struct(F.lit(n).alias("set"), F.col("f").bitwiseAND(signed(mask(p))).alias("bytes")) for n, p in enumerate(covering_sets(matches, width))]
@@ -121,7 +121,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return bounded_groups(postings, "posting", "f").mapInArrow(_link(max_bits), "a long, b long")
 
 
-def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def simhash_groups(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 3, text: str = "text", id_col: str = "doc_id", only_ids: bool = False
+) -> DataFrame:
     """``docs`` plus ``fingerprint``, ``component_id`` (the smallest id reachable over links) and ``group``.
 
     Documents link if their fingerprints differ in at most ``max_bits`` of 64
@@ -129,7 +131,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, text: s
     nothing.  ``fingerprint`` is 16 hex digits, and ``group`` the fingerprint that
     stands for the component.  Null and empty texts share fingerprint 0.  Rows with a null id are
     grouped too, but never name a component.  Input columns
-    with the names of added ones are replaced.
+    with the names of added ones are replaced.  With ``only_ids`` the result carries no input
+    column but the id, and no text is shuffled.
     """
     if not 0 <= max_bits <= 5:
         raise ValueError("max_bits is 0 to 5")
@@ -149,7 +152,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, text: s
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     hexed = lambda f: F.lower(F.lpad(F.hex(f), 16, "0"))
     named = rooted.join(smallest, "root").select("f", hexed("f").alias("fingerprint"), "component_id", hexed("root").alias("group"))
-    if set(kept) <= {id_col}:
+    if only_ids:
         return prints.join(named, "f").select(F.col("id").alias(id_col), *ADDED)
     by_text = prints.select("id", "key", "f").distinct().join(named, "f").select(F.col("id").alias("__id"), F.col("key").alias("__key"), *ADDED)
     same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__key"))

@@ -50,6 +50,9 @@ def test_groups_match_all_pairs(spark):
     assert sorted((str(r.doc_id), r.fingerprint, str(r.component_id)) for r in got) == sorted(
         (str(d), f"{prints[t]:016x}", str(smallest.get(root[prints[t]]))) for d, t, *_ in rows
     )
+    ids = simhash_groups(spark.createDataFrame(rows, SCHEMA), only_ids=True)
+    assert ids.columns == ["doc_id", "fingerprint", "component_id", "group"]
+    assert sorted(map(str, ids.collect())) == sorted(str(r) for r in spark.createDataFrame(got).select(ids.columns).collect())
     assert simhash_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
