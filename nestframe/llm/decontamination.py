@@ -10,8 +10,13 @@ of windows at a time; a larger benchmark takes more passes over the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from nestframe.session import materialize
 
 #: Letters and digits of ASCII, and everything beyond ASCII, make up words.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -19,6 +24,8 @@ WORD = f"[^{SEPARATORS}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Windows in one broadcast set: some 5 MB of text.
 WINDOWS_PER_PASS = 50_000
+#: Tasks that documents with equal texts are dealt to.
+SALTS = 16
 ADDED = ("n_words", "n_hit", "items", "spans", "contaminated")
 
 
@@ -79,45 +86,51 @@ def _scan(docs: DataFrame, grams: DataFrame) -> DataFrame:
     return candidates.select("key", F.inline(_given("folded", _words(_folded("text")), f"concat({', '.join(exact)})")))
 
 
-def _merge(hits: str) -> Column:
-    """Runs of words, as (start, end) with the end outside, that sorted (start, n) hits cover."""
-    return F.expr(
-        f"""aggregate({hits}, cast(array() AS array<struct<start:int,end:int>>), (done, w) ->
-            CASE WHEN size(done) > 0 AND element_at(done, -1).end >= w.start
-            THEN concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, w.start + w.n))))
-            ELSE concat(done, array(named_struct('start', w.start, 'end', w.start + w.n))) END)"""
-    )
+def _runs_of_hits(hits: DataFrame) -> DataFrame:
+    """(key, spans): for each text the runs of words that its hits cover, as (start, end) with the end outside."""
+    ordered = Window.partitionBy("key").orderBy("start", "end")
+    ends = hits.select("key", "start", (F.col("start") + F.col("n")).alias("end"))
+    ends = ends.withColumn("before", F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.when(F.col("start") <= F.col("before"), 0).otherwise(1)
+    runs = ends.withColumn("run", F.sum(opens).over(ordered.rowsBetween(Window.unboundedPreceding, 0))).groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
+def find_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", windows_per_pass: int = WINDOWS_PER_PASS, keep: Sequence[str] | None = None
+) -> DataFrame:
     """``docs`` plus what each row shares with ``benchmark`` (item_id, text).
 
     Added columns: ``n_words``, ``n_hit`` (words inside a shared window),
     ``items`` (sorted ids of the items with a shared window), ``spans`` (runs of
     hit words, counted from 1, the end outside) and ``contaminated``.  They
-    replace columns of the same name.  Null and empty texts have no words and
+    replace columns of the same name.  ``keep`` names the columns of ``docs`` that
+    are wanted, if not all; without the text much less is shuffled.  The time
+    grows with the length of a text, also where every word is hit.  Null and empty texts have no words and
     share nothing; neither do items without words.  Repeated rows each get their
     result.  An empty benchmark leaves every document clean.
     """
-    kept = [c for c in docs.columns if c not in ADDED]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"), _text_key(text).alias("key"))
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in ADDED]
+    texts = docs.select(F.col(text).alias("text"), _text_key(text).alias("key"))
     grams = benchmark_windows(benchmark, window)
     passes = -(-grams.count() // windows_per_pass)
-    nothing = rows.select("key", F.lit(0).alias("start"), F.lit(0).alias("n"), F.lit("").alias("gram")).where(F.lit(False))
-    hits = nothing
+    hits = texts.select("key", F.lit(0).alias("start"), F.lit(0).alias("n"), F.lit("").alias("gram")).where(F.lit(False))
     for k in range(passes):
-        hits = hits.union(_scan(rows, grams.where(F.pmod(F.xxhash64("gram"), F.lit(passes)) == k)))
-    found = (
-        hits.distinct().join(grams.select("gram", "items"), "gram").groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-        .select(F.col("key").alias("found"), "items", _merge("hits").alias("spans"))
-    )
-    n_hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
-    joined = rows.join(found, F.col("key") == F.col("found"), "left").select(
-        "row", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce(n_hit, F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast(found.schema["items"].dataType)).alias("items"),
-        F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
+        hits = hits.union(_scan(texts, grams.where(F.pmod(F.xxhash64("gram"), F.lit(passes)) == k)))
+    hits = materialize(hits.distinct(), "benchmark-hits")
+    items = hits.select("key", "gram").distinct().join(grams.select("gram", "items"), "gram").groupBy("key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    # Copies share a key, so each finding is dealt to several tasks, and the documents among them.
+    each = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    found = _runs_of_hits(hits).join(items, "key").select("key", "items", "spans", each).select(F.struct("key", "salt").alias("found"), "items", "spans")
+    dealt = [c for c in kept if c != text and isinstance(docs.schema[c].dataType, AtomicType)]
+
+    rows = docs.select(
+        F.struct(*kept).alias("row"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.struct(_text_key(text).alias("key"), F.pmod(F.xxhash64(F.lit(0), *dealt), F.lit(SALTS)).cast("int").alias("salt")).alias("place"),
     )
+    n_hit = F.coalesce(F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]), F.lit(0)).cast("long")
+    nothing = lambda c: F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c)
+    joined = rows.join(found, F.col("place") == F.col("found"), "left").select("row", "n_words", n_hit.alias("n_hit"), nothing("items"), nothing("spans"))
     return joined.select("row.*", "n_words", "n_hit", "items", "spans", (F.col("n_hit") > 0).alias("contaminated"))
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from nestframe.llm.decontamination import find_benchmark_passages, remove_contaminated
 from tests.llm.corpus import SCHEMA, documents, sentence
@@ -63,3 +64,17 @@ def test_repeated_rows_and_empty_tables(spark):
     assert find_benchmark_passages(again, benchmark).where("contaminated").count() == 9
     assert find_benchmark_passages(again.limit(0), benchmark).count() == 0
     assert find_benchmark_passages(again, benchmark.limit(0)).where("NOT contaminated").count() == 9
+
+
+def test_time_grows_with_the_text(spark):
+    """A made-up text in which every word is an item of its own, so that there are as many hits as words."""
+    benchmark = spark.createDataFrame([(1, "la")], "item_id long, text string")
+
+    def seconds(count):
+        start = time.monotonic()
+        row = find_benchmark_passages(spark.createDataFrame([(1, "la " * count)], "doc_id long, text string"), benchmark, keep=["doc_id"]).first()
+        assert (row.n_hit, len(row.spans)) == (count, 1)
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(160_000) < 3 * seconds(40_000) + 10
