@@ -21,6 +21,8 @@ from nestframe.llm.tokens import read_ranks, splitter
 
 #: A task starts a new trie at this size; a node takes some 200 bytes.
 MAX_NODES = 1_500_000
+#: Pre-tokens of more characters, such as long runs of letters, share no prefix worth keeping and stay out of the trie.
+MAX_LENGTH = 1000
 ADDED = ("n_pretokens", "n_tokens")
 
 
@@ -42,7 +44,26 @@ class UnigramTrie(dict):
         self.children: dict[int, int] = {}
         self.best, self.count = [0.0], [0]
 
+    def count_alone(self, data: bytes) -> int:
+        """Tokens of a long pre-token, scored from front to back with only the prefixes in reach kept."""
+        best, count, dropped = [0.0], [0], 0
+        for end in range(1, len(data) + 1):
+            top, tokens = -math.inf, 0
+            for start in range(max(0, end - self.longest), end):
+                score = self.scores.get(data[start:end])
+                if score is not None and best[start - dropped] + score > top:
+                    top, tokens = best[start - dropped] + score, count[start - dropped] + 1
+            best.append(top)
+            count.append(tokens)
+            if len(best) > 100 * self.longest:
+                gone = len(best) - self.longest
+                del best[:gone], count[:gone]
+                dropped += gone
+        return count[-1]
+
     def __missing__(self, pretoken: str) -> int:
+        if len(pretoken) > MAX_LENGTH:
+            return self.count_alone(pretoken.encode("utf-8", "surrogatepass"))
         if len(self.best) > self.max_nodes:
             self._clear()
         data, children, best, count, scores = pretoken.encode("utf-8", "surrogatepass"), self.children, self.best, self.count, self.scores
@@ -69,7 +90,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
 
     ``vocabulary`` is a file of base64 tokens and ranks that holds all single
     bytes, read once and sent to the executors.  Null and empty texts have no
-    tokens.  Columns with the names of added ones are replaced.
+    tokens, repeated rows each get their counts, and an empty table stays empty.  A very long text
+    takes no more memory than its pre-tokens.  Columns with the names of added ones are replaced.
     """
     kept = [c for c in docs.columns if c not in ADDED]
     scores = zipf_scores(read_ranks(vocabulary))

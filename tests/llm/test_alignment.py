@@ -1,7 +1,8 @@
 import hashlib
 import os
 import random
-from collections import Counter
+from collections import Counter, deque
+from itertools import accumulate, takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,11 +33,11 @@ def _expected(rows):
         parts = [bytes([int(p[1:-1], 16)]) if b.is_byte(b.piece_to_id(p)) else p.replace("▁", " ").encode() for p in pieces]
         if text and b"".join(parts) == data:
             a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, [b.piece_to_id(p) for p in pieces]
-            spans = lambda ids, sizes: [(i, sum(sizes[:k]), sum(sizes[: k + 1])) for k, i in enumerate(ids)]
+            spans = lambda ids, sizes: [(i, end - n, end) for i, n, end in zip(ids, sizes, accumulate(sizes))]
             x, y = spans(a_ids, [len(a.id_to_token(i)) for i in a_ids]), spans(b_ids, list(map(len, parts)))
-            cuts = sorted({e for *_, e in x} & {e for *_, e in y})
-            for start, end in zip([0, *cuts], cuts):
-                inside = [[t for t in side if start <= t[1] and t[2] <= end] for side in (x, y)]
+            first, second = deque(x), deque(y)
+            for end in sorted({e for *_, e in x} & {e for *_, e in y}):
+                inside = [[side.popleft() for _ in range(sum(1 for _ in takewhile(lambda t: t[2] <= end, side)))] for side in (first, second)]
                 groups.append("|".join(",".join(str(t[0]) for t in side) for side in inside))
                 links += [(p[0], q[0]) for p in inside[0] for q in inside[1] if max(p[1], q[1]) < min(p[2], q[2])]
             digest = (len(x), len(y), len(groups), len(links), hashlib.sha256(";".join(groups).encode()).hexdigest())

@@ -33,6 +33,20 @@ def test_trie_finds_the_likeliest_segmentation():
             assert trie[word] == _best(word.encode(), scores)[1]
 
 
+def test_long_pretokens_stay_out_of_the_trie():
+    rng = random.Random(4)
+    scores = {p.encode(): rng.uniform(-9, -1) for p in ("a", "b", "ab", "bba", "aab", "abab")}
+    for length in (1001, 5000):
+        word = "".join(rng.choice("ab") for _ in range(length))
+        trie = UnigramTrie(scores)
+        best, count = [0.0], [0]
+        for end in range(1, length + 1):
+            top = max((best[end - len(p)] + s, count[end - len(p)] + 1) for p, s in scores.items() if word[:end].encode().endswith(p))
+            best.append(top[0])
+            count.append(top[1])
+        assert trie[word] == count[-1] and len(trie.best) == 1
+
+
 def test_scores_are_log_probabilities():
     assert sum(map(math.exp, zipf_scores({b"a": 0, b"b": 1, b"c": 2}).values())) == pytest.approx(1)
 
