@@ -102,7 +102,7 @@ def test_vector_duplicates(spark, odd, tmp_path):
     near = [(10_000 + i, [None if x is None else x + (0.02 if k % 7 == i % 7 else 0.0) for k, x in enumerate(v)], None) for i, v, _ in rows[::3] if v]
     spark.createDataFrame([(i, v) for i, v, _ in rows + near], "vec_id long, embedding array<float>").write.parquet(f"file://{tmp_path}/embeddings.parquet")
     rows = [(r.vec_id, r.embedding, None) for r in spark.read.parquet(f"file://{tmp_path}/embeddings.parquet").collect()]
-    want = test_vectors._expected(rows)
+    want = test_vectors._expected(rows, 64)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in q.vector_duplicates(spark, f"file://{tmp_path}").collect()}
     assert sum(n for n, *_ in want.values()) > 100 and set(got) == set(want)
     assert sum(got[i] == want[i] for i in want) >= 0.98 * len(want)

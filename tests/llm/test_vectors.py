@@ -17,8 +17,8 @@ def _rows():
     return [(i, v, None) for i, v in enumerate(vectors)]
 
 
-def _expected(rows):
-    ok = {i: np.array(v, np.float64) for i, v, _ in rows if v and len(v) == 24 and None not in v and np.isfinite(v).all() and any(v)}
+def _expected(rows, dims=24):
+    ok = {i: np.array(v, np.float64) for i, v, _ in rows if v and len(v) == dims and None not in v and np.isfinite(v).all() and any(v)}
     links = {i: set() for i, _, _ in rows}
     for a, x in ok.items():
         for b, y in ok.items():
