@@ -11,6 +11,8 @@ output) and return what they wrote, read back from storage.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,7 @@ from nestframe.plans import documents as d
 from nestframe.plans import estimates as est
 from nestframe.plans import forecast as fc
 from nestframe.plans import generate as gen
+from nestframe.plans import hot_keys as skew
 from nestframe.plans import maintenance as m
 from nestframe.plans import networks as net
 from nestframe.plans import primitives as prim
@@ -35,61 +38,38 @@ def _u(spark: SparkSession, source_dir: str) -> University:
     return University.read(spark, source_dir)
 
 
-# -- analytical queries ----------------------------------------------------------
-
-
-def students_in_course(spark: SparkSession, source_dir: str, course_code: str = "GEN100") -> DataFrame:
-    return q.students_in_course(_u(spark, source_dir), course_code)
-
-
-def instructor_average_class_size(spark: SparkSession, source_dir: str, instructor_id: int = 1) -> DataFrame:
-    return q.instructor_average_class_size(_u(spark, source_dir), instructor_id)
-
-
-def instructor_average_class_size_unfilled(spark: SparkSession, source_dir: str, instructor_id: int = 1) -> DataFrame:
-    return q.instructor_average_class_size_unfilled(_u(spark, source_dir), instructor_id)
-
-
-def department_courses(spark: SparkSession, source_dir: str, department_code: str = "CS") -> DataFrame:
-    return q.department_courses(_u(spark, source_dir), department_code)
-
+def _job(plan: Callable[..., DataFrame], **defaults) -> Callable[..., DataFrame]:
+    """The job that runs ``plan`` over the tables of a folder; ``defaults`` names its further parameters in the plan's order."""
 
-def department_student_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.department_student_totals(_u(spark, source_dir))
+    @wraps(plan)
+    def job(spark: SparkSession, source_dir: str, *args, **given) -> DataFrame:
+        params = defaults | dict(zip(defaults, args)) | given
+        if len(args) > len(defaults) or params.keys() != defaults.keys():
+            raise TypeError(f"{plan.__name__} takes {', '.join(defaults) or 'no parameters'}")
+        return plan(_u(spark, source_dir), *params.values())
 
+    return job
 
-def instructors_covering_core(spark: SparkSession, source_dir: str, department_code: str = "GEN") -> DataFrame:
-    return q.instructors_covering_core(_u(spark, source_dir), department_code)
-
-
-def instructors_covering_core_by_name(spark: SparkSession, source_dir: str, department_code: str = "GEN") -> DataFrame:
-    return q.instructors_covering_core_by_name(_u(spark, source_dir), department_code)
-
-
-def top_courses(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return q.top_courses(_u(spark, source_dir), k)
-
-
-def course_roster(spark: SparkSession, source_dir: str, course_code: str = "GEN100", semester: str = "Fall", year: int = 2024) -> DataFrame:
-    return q.course_roster(_u(spark, source_dir), course_code, semester, year)
 
+# -- analytical queries ----------------------------------------------------------
 
-def instructor_class_size_averages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.instructor_class_size_averages(_u(spark, source_dir))
+students_in_course = _job(q.students_in_course, course_code="GEN100")
+instructor_average_class_size = _job(q.instructor_average_class_size, instructor_id=1)
+instructor_average_class_size_unfilled = _job(q.instructor_average_class_size_unfilled, instructor_id=1)
+department_courses = _job(q.department_courses, department_code="CS")
+department_student_totals = _job(q.department_student_totals)
+instructors_covering_core = _job(q.instructors_covering_core, department_code="GEN")
+instructors_covering_core_by_name = _job(q.instructors_covering_core_by_name, department_code="GEN")
+top_courses = _job(q.top_courses, k=10)
+course_roster = _job(q.course_roster, course_code="GEN100", semester="Fall", year=2024)
+instructor_class_size_averages = _job(q.instructor_class_size_averages)
 
 
 # -- reports ---------------------------------------------------------------------
 
-def rollup_course_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.rollup_course_enrollments(_u(spark, source_dir))
-
-
-def rollup_course_offerings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.rollup_course_offerings(_u(spark, source_dir))
-
-
-def rollup_instructor_class_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.rollup_instructor_class_sizes(_u(spark, source_dir))
+rollup_course_enrollments = _job(r.rollup_course_enrollments)
+rollup_course_offerings = _job(r.rollup_course_offerings)
+rollup_instructor_class_sizes = _job(r.rollup_instructor_class_sizes)
 
 
 def enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,159 +77,48 @@ def enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
     return _u(spark, source_dir).enrollments
 
 
-def enrollment_with_course(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.enrollment_with_course(_u(spark, source_dir))
-
-
-def assignment_with_course(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.assignment_with_course(_u(spark, source_dir))
-
-
-def flatten_student_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.flatten_student_enrollments(_u(spark, source_dir))
-
-
-def flatten_instructor_terms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.flatten_instructor_terms(_u(spark, source_dir))
-
-
-def email_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.email_collisions(_u(spark, source_dir))
-
-
-def course_code_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.course_code_collisions(_u(spark, source_dir))
-
-
-def namesake_instructors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.namesake_instructors(_u(spark, source_dir))
-
-
-def semester_label_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.semester_label_report(_u(spark, source_dir))
-
-
-def department_core_courses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.department_core_courses(_u(spark, source_dir))
-
-
-def core_coverage_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.core_coverage_by_department(_u(spark, source_dir))
-
-
-def students_covering_core(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.students_covering_core(_u(spark, source_dir))
-
-
-def courses_never_taught(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.courses_never_taught(_u(spark, source_dir))
-
-
-def courses_without_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.courses_without_enrollments(_u(spark, source_dir))
-
-
-def students_without_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.students_without_enrollments(_u(spark, source_dir))
-
-
-def instructors_without_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.instructors_without_assignments(_u(spark, source_dir))
-
-
-def taught_terms_without_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.taught_terms_without_enrollments(_u(spark, source_dir))
-
-
-def enrolled_terms_without_instructor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.enrolled_terms_without_instructor(_u(spark, source_dir))
-
-
-def top_courses_per_department(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
-    return r.top_courses_per_department(_u(spark, source_dir), k)
-
-
-def course_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.course_distinct_students(_u(spark, source_dir))
-
-
-def course_retakes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.course_retakes(_u(spark, source_dir))
-
-
-def enrollment_term_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.enrollment_term_trend(_u(spark, source_dir))
-
-
-def department_term_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.department_term_enrollments(_u(spark, source_dir))
-
-
-def cross_department_enrollment_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.cross_department_enrollment_share(_u(spark, source_dir))
-
-
-def student_cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.student_cohort_sizes(_u(spark, source_dir))
-
-
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.cohort_retention(_u(spark, source_dir))
-
-
-def student_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.student_course_load(_u(spark, source_dir))
-
-
-def late_recorded_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.late_recorded_enrollments(_u(spark, source_dir))
-
-
-def instructor_teaching_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.instructor_teaching_load(_u(spark, source_dir))
-
-
-def top_instructors_by_students(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return r.top_instructors_by_students(_u(spark, source_dir), k)
-
-
-def instructors_teaching_outside_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.instructors_teaching_outside_department(_u(spark, source_dir))
-
-
-def department_average_class_size(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.department_average_class_size(_u(spark, source_dir))
-
-
-def class_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.class_size_histogram(_u(spark, source_dir))
+enrollment_with_course = _job(r.enrollment_with_course)
+assignment_with_course = _job(r.assignment_with_course)
+flatten_student_enrollments = _job(r.flatten_student_enrollments)
+flatten_instructor_terms = _job(r.flatten_instructor_terms)
+email_collisions = _job(r.email_collisions)
+course_code_collisions = _job(r.course_code_collisions)
+namesake_instructors = _job(r.namesake_instructors)
+semester_label_report = _job(r.semester_label_report)
+department_core_courses = _job(r.department_core_courses)
+core_coverage_by_department = _job(r.core_coverage_by_department)
+students_covering_core = _job(r.students_covering_core)
+courses_never_taught = _job(r.courses_never_taught)
+courses_without_enrollments = _job(r.courses_without_enrollments)
+students_without_enrollments = _job(r.students_without_enrollments)
+instructors_without_assignments = _job(r.instructors_without_assignments)
+taught_terms_without_enrollments = _job(r.taught_terms_without_enrollments)
+enrolled_terms_without_instructor = _job(r.enrolled_terms_without_instructor)
+top_courses_per_department = _job(r.top_courses_per_department, k=3)
+course_distinct_students = _job(r.course_distinct_students)
+course_retakes = _job(r.course_retakes)
+enrollment_term_trend = _job(r.enrollment_term_trend)
+department_term_enrollments = _job(r.department_term_enrollments)
+cross_department_enrollment_share = _job(r.cross_department_enrollment_share)
+student_cohort_sizes = _job(r.student_cohort_sizes)
+cohort_retention = _job(r.cohort_retention)
+student_course_load = _job(r.student_course_load)
+late_recorded_enrollments = _job(r.late_recorded_enrollments)
+instructor_teaching_load = _job(r.instructor_teaching_load)
+top_instructors_by_students = _job(r.top_instructors_by_students, k=10)
+instructors_teaching_outside_department = _job(r.instructors_teaching_outside_department)
+department_average_class_size = _job(r.department_average_class_size)
+class_size_histogram = _job(r.class_size_histogram)
 
 
 # -- constraint checks -------------------------------------------------------------
 
-
-def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return c.check_primary_keys(_u(spark, source_dir))
-
-
-def check_unique_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return c.check_unique_columns(_u(spark, source_dir))
-
-
-def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return c.check_required_columns(_u(spark, source_dir))
-
-
-def check_max_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
-    return c.check_max_lengths(_u(spark, source_dir))
-
-
-def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return c.check_foreign_keys(_u(spark, source_dir))
-
-
-def constraint_violation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return c.constraint_violation_summary(_u(spark, source_dir))
+check_primary_keys = _job(c.check_primary_keys)
+check_unique_columns = _job(c.check_unique_columns)
+check_required_columns = _job(c.check_required_columns)
+check_max_lengths = _job(c.check_max_lengths)
+check_foreign_keys = _job(c.check_foreign_keys)
+constraint_violation_summary = _job(c.constraint_violation_summary)
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,8 +196,7 @@ def dedupe_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(m.dedupe_enrollments(_u(spark, source_dir)).schema).parquet(path)
 
 
-def dense_enrollment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.dense_enrollment_keys(_u(spark, source_dir))
+dense_enrollment_keys = _job(m.dense_enrollment_keys)
 
 
 def write_clustered_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,6 +234,9 @@ def write_enrollment_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(u.enrollments.schema).parquet(path)
 
 
+hot_keys = _job(skew.hot_keys)
+
+
 def repair_registry_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the repaired tables and report how many rows each repair changed."""
     u = _u(spark, source_dir)
@@ -375,48 +246,20 @@ def repair_registry_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- estimates -------------------------------------------------------------------------
 
-
-def approx_distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
-    return est.approx_distinct_students_per_course(_u(spark, source_dir))
-
-
-def approx_class_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return est.approx_class_size_quantiles(_u(spark, source_dir))
-
-
-def approx_top_courses(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return est.approx_top_courses(_u(spark, source_dir), k)
+approx_distinct_students_per_course = _job(est.approx_distinct_students_per_course)
+approx_class_size_quantiles = _job(est.approx_class_size_quantiles)
+approx_top_courses = _job(est.approx_top_courses, k=10)
 
 
 # -- networks and forecasts --------------------------------------------------------------
 
-
-def co_teaching_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return net.co_teaching_groups(_u(spark, source_dir))
-
-
-def course_pair_co_enrollment_top(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    return net.course_pair_co_enrollment_top(_u(spark, source_dir), k)
-
-
-def forecast_offering_enrollments(spark: SparkSession, source_dir: str, semester: str = "Fall", year: int = 2026) -> DataFrame:
-    return fc.forecast_offering_enrollments(_u(spark, source_dir), semester, year)
-
-
-def exam_timetable(spark: SparkSession, source_dir: str, semester: str = "Fall", year: int = 2026, slots: int = 20) -> DataFrame:
-    return timetable.exam_timetable(_u(spark, source_dir), semester, year, slots)
-
-
-def double_registration_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return namesakes.double_registration_candidates(_u(spark, source_dir))
-
-
-def predict_returning_students(spark: SparkSession, source_dir: str, year: int = 2026) -> DataFrame:
-    return retention.predict_returning_students(_u(spark, source_dir), year)
-
-
-def recommend_courses(spark: SparkSession, source_dir: str, year: int = 2026, k: int = 5) -> DataFrame:
-    return recommend.recommend_courses(_u(spark, source_dir), year, k)
+co_teaching_groups = _job(net.co_teaching_groups)
+course_pair_co_enrollment_top = _job(net.course_pair_co_enrollment_top, k=20)
+forecast_offering_enrollments = _job(fc.forecast_offering_enrollments, semester="Fall", year=2026)
+exam_timetable = _job(timetable.exam_timetable, semester="Fall", year=2026, slots=20)
+double_registration_candidates = _job(namesakes.double_registration_candidates)
+predict_returning_students = _job(retention.predict_returning_students, year=2026)
+recommend_courses = _job(recommend.recommend_courses, year=2026, k=5)
 
 
 # -- generated tables ----------------------------------------------------------------------
@@ -460,69 +303,22 @@ def load_relational_tables(spark: SparkSession, source_dir: str, database: str =
 
 # -- single building blocks ------------------------------------------------------------
 
-
-def scan_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.scan_query(_u(spark, source_dir))
-
-
-def join_course_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.join_course_department(_u(spark, source_dir))
-
-
-def join_student_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.join_student_department(_u(spark, source_dir))
-
-
-def join_instructor_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.join_instructor_department(_u(spark, source_dir))
-
-
-def join_enrollment_course(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.join_enrollment_course(_u(spark, source_dir))
-
-
-def embed_struct(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.embed_struct(_u(spark, source_dir))
-
-
-def nest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.nest(_u(spark, source_dir))
-
-
-def nest_two_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.nest_two_level(_u(spark, source_dir))
-
-
-def count_by_element(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.count_by_element(_u(spark, source_dir))
-
-
-def count_by_nested_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.count_by_nested_key(_u(spark, source_dir))
-
-
-def count_by_composite_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.count_by_composite_key(_u(spark, source_dir))
-
-
-def update_set(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.update_set(_u(spark, source_dir))
-
-
-def first_row(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.first_row(_u(spark, source_dir))
-
-
-def full_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.full_name(_u(spark, source_dir))
-
-
-def filter_elements(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.filter_elements(_u(spark, source_dir))
-
-
-def array_length(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prim.array_length(_u(spark, source_dir))
+scan_query = _job(prim.scan_query)
+join_course_department = _job(prim.join_course_department)
+join_student_department = _job(prim.join_student_department)
+join_instructor_department = _job(prim.join_instructor_department)
+join_enrollment_course = _job(prim.join_enrollment_course)
+embed_struct = _job(prim.embed_struct)
+nest = _job(prim.nest)
+nest_two_level = _job(prim.nest_two_level)
+count_by_element = _job(prim.count_by_element)
+count_by_nested_key = _job(prim.count_by_nested_key)
+count_by_composite_key = _job(prim.count_by_composite_key)
+update_set = _job(prim.update_set)
+first_row = _job(prim.first_row)
+full_name = _job(prim.full_name)
+filter_elements = _job(prim.filter_elements)
+array_length = _job(prim.array_length)
 
 
 def _parse(value: str):

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,9 +55,36 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}"
 
 
+#: Folders of intermediate tables by scope, the innermost scope last.
+_scopes: list[list[str]] = []
+
+
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run's intermediate tables."""
-    return f"{shared_dir(spark)}/nestframe-scratch/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/nestframe-scratch/{job}-{uuid.uuid4().hex[:12]}"
+    if _scopes:
+        _scopes[-1].append(path)
+    return path
+
+
+def delete_scratch(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Delete folders that ``scratch_dir`` named in this run; frames that read them must have been used up."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that are written inside, once the work there is done or has failed.
+
+    Write results that are still needed to a folder named before the scope.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        delete_scratch(spark, _scopes.pop())
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
