@@ -15,25 +15,6 @@ from pyspark.sql import functions as F
 from nestframe.operators.numbering import number_within_groups
 
 
-def check_primary_key(df: DataFrame, key: str) -> DataFrame:
-    """(key_value, row_count) for every repeated key, plus one row with a null key_value for null keys."""
-    return (
-        df.groupBy(F.col(key).alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("key_value").isNull() | (F.col("row_count") > 1))
-    )
-
-
-def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """(value, row_count) for every non-null value held by more than one row; values compare exactly."""
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") > 1)
-    )
-
-
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, null_count) for every column, zeros included, in one pass over ``df``."""
     columns = list(columns or df.columns)

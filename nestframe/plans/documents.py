@@ -171,7 +171,7 @@ def migrate(
     from nestframe.sources.documents import write_collection
 
     base = out_dir.rstrip("/")
-    pool = ThreadPoolExecutor(max_workers=max(1, parallel_writes))
+    pool, sizes = ThreadPoolExecutor(max_workers=max(1, parallel_writes)), None
     try:
         report = pool.submit(
             lambda: constraint_violation_summary(u).coalesce(1).write.mode("overwrite").parquet(f"{base}/_violations")
@@ -207,9 +207,10 @@ def migrate(
         writes = [pool.submit(write_collection, df, paths[name], name, mode) for name, df in collections.items()]
         for w in writes + [report]:
             w.result()
-        sizes.unpersist()
     finally:
         pool.shutdown(wait=True)
+        if sizes is not None:
+            sizes.unpersist()
     return paths
 
 
