@@ -32,3 +32,7 @@ def deliver(spark):
 
 def test_course_totals(deliver):
     assert deliver(s.stream_course_enrollment_totals, "courses") == [(1, 4), (2, 1)]
+
+
+def test_quarantine(deliver):
+    assert deliver(s.stream_enrollment_quarantine, "tables") == [(2, "null_column"), (3, "unknown_student"), (4, "unknown_course"), (6, "null_column")]
