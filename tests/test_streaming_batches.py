@@ -36,3 +36,7 @@ def test_course_totals(deliver):
 
 def test_quarantine(deliver):
     assert deliver(s.stream_enrollment_quarantine, "tables") == [(2, "null_column"), (3, "unknown_student"), (4, "unknown_course"), (6, "null_column")]
+
+
+def test_offering_counts(deliver):
+    assert deliver(s.stream_course_offering_counts, "courses") == [(1, "Fall", 2020, 3), (1, None, 2020, 1), (2, None, 2020, 1)]
