@@ -40,3 +40,7 @@ def test_quarantine(deliver):
 
 def test_offering_counts(deliver):
     assert deliver(s.stream_course_offering_counts, "courses") == [(1, "Fall", 2020, 3), (1, None, 2020, 1), (2, None, 2020, 1)]
+
+
+def test_term_counts(deliver):
+    assert deliver(s.stream_term_enrollment_counts) == [("Fall", 2020, 3, 2), ("Fall", 2021, 1, 1), (None, 2020, 2, 1)]
