@@ -1,12 +1,12 @@
 """Who is linked to whom: teaching communities and courses taken together.
 
-Neither job forms every pair inside a group.  Teaching communities are the
+Neither job pairs the members of a large group.  Teaching communities are the
 connected components of instructors through shared (course, term) hubs,
 found by label propagation.  Course co-enrollment is a sparse matrix
-product computed per block of students: each block's student-by-course
-incidence is multiplied with itself in numpy tiles, so the work of a block is
-bounded by its size, not by how many students one course has, and the
-per-block counts are summed by a grouped aggregation.
+product computed per block of students, so its work does not depend on how many
+students one course has.  Most students take few of the courses, and their pairs
+are listed; the others are multiplied in numpy tiles.  The per-block counts are
+summed by a grouped aggregation.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ BLOCK_ROWS = 500_000
 TILE = 2048
 # Students per chunk when building a block's dense incidence rows.
 CHUNK = 1024
+# Students with up to this many courses always have their pairs listed.
+LISTED = 32
+# Listed pairs that a block holds before it counts them.
+PAIRS_AT_ONCE = 4_000_000
 
 
 def co_teaching_groups(u: University) -> DataFrame:
@@ -45,28 +49,58 @@ def co_teaching_groups(u: University) -> DataFrame:
     return labels.join(sizes, "group_id").select("instructor_id", "group_id", "group_size")
 
 
+def _listed_pairs(student: np.ndarray, course: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Course pairs as ``a * n + b`` (a < b) with their shared students, listed student by student; rows are sorted by both."""
+    found, waiting, size, at = [], [], 0, np.arange(len(student))
+    count = lambda parts: np.unique(np.concatenate(parts or [at[:0]]), return_counts=True)
+    for step in range(1, len(student)):
+        at = at[at + step < len(student)]
+        at = at[student[at] == student[at + step]]
+        if not len(at):
+            break
+        waiting.append(course[at].astype(np.int64) * n + course[at + step])
+        size += len(at)
+        if size >= PAIRS_AT_ONCE:
+            found.append(count(waiting))
+            waiting, size = [], 0
+    found.append(count(waiting))
+    codes, where = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    return codes, np.bincount(where, np.concatenate([f[1] for f in found]), len(codes)).astype(np.int64)
+
+
 def _block_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Shared-student counts of every course pair (a < b) within one block of (student_id, course_id) rows."""
+    """Shared-student counts of every course pair (a < b) within one block of distinct (student_id, course_id) rows.
+
+    Pairs of students with few courses are listed, which costs no more than the
+    pairs there are.  Students who take a large part of the block's courses are
+    multiplied in dense tiles.
+    """
     if rows.empty:
         return pd.DataFrame({"course_a": [], "course_b": [], "shared": []})
     courses, cidx = np.unique(rows["course_id"].to_numpy(), return_inverse=True)
-    students, sidx = np.unique(rows["student_id"].to_numpy(), return_inverse=True)
+    _, sidx, taken = np.unique(rows["student_id"].to_numpy(), return_inverse=True, return_counts=True)
     nc = len(courses)
-    out = []
-    for a0 in range(0, nc, TILE):
+    many = taken > max(LISTED, nc // 16)
+    order = np.lexsort((cidx, sidx))
+    order = order[~many[sidx[order]]]
+    codes, shared = _listed_pairs(sidx[order], cidx[order], nc)
+    out = [pd.DataFrame({"course_a": courses[codes // nc], "course_b": courses[codes % nc], "shared": shared})]
+    dense, nd = many[sidx], int(many.sum())
+    sidx, cidx = (np.cumsum(many) - 1)[sidx[dense]], cidx[dense]
+    for a0 in range(0, nc if nd else 0, TILE):
         for b0 in range(a0, nc, TILE):
             acc = np.zeros((min(TILE, nc - a0), min(TILE, nc - b0)), dtype=np.float64)
-            for s0 in range(0, len(students), CHUNK):
+            for s0 in range(0, nd, CHUNK):
                 sel = (sidx >= s0) & (sidx < s0 + CHUNK)
                 si, ci = sidx[sel] - s0, cidx[sel]
-                m = np.zeros((min(CHUNK, len(students) - s0), nc), dtype=np.float32)
+                m = np.zeros((min(CHUNK, nd - s0), nc), dtype=np.float32)
                 m[si, ci] = 1.0
                 acc += m[:, a0 : a0 + acc.shape[0]].T @ m[:, b0 : b0 + acc.shape[1]]
             ia, ib = np.nonzero(acc)
             ga, gb = ia + a0, ib + b0
             keep = ga < gb
             out.append(pd.DataFrame({"course_a": courses[ga[keep]], "course_b": courses[gb[keep]], "shared": acc[ia[keep], ib[keep]].astype(np.int64)}))
-    return pd.concat(out, ignore_index=True)
+    return pd.concat(out, ignore_index=True).groupby(["course_a", "course_b"], as_index=False)["shared"].sum() if nd else out[0]
 
 
 def courses_taken(u: University) -> DataFrame:

@@ -163,3 +163,14 @@ def test_components_of_a_long_shuffled_chain(spark):
     rows = [(n, hub) for i, n in enumerate(names) for hub in (i, i + 1)] + [(1000, 5000)]
     got = connected_components(spark.createDataFrame(rows, "n long, h long"), "n", "h").collect()
     assert {r.n: r.component for r in got} == {**dict.fromkeys(names, 0), 1000: 1000}
+
+
+def test_pairs_of_students_with_few_courses_are_listed(monkeypatch):
+    """Made-up rows over a large catalog: dense tiles would cost as much as the catalog squared, so they stay out of use."""
+    import pandas as pd
+
+    monkeypatch.setattr(net, "CHUNK", 0)
+    monkeypatch.setattr(net, "PAIRS_AT_ONCE", 100)
+    rows = pd.DataFrame({"student_id": [s for s in range(3000) for _ in range(3)], "course_id": [(s % 1000) * 3 + k for s in range(3000) for k in range(3)]})
+    got = net._block_pairs(rows)
+    assert len(got) == 3000 and set(got["shared"]) == {3} and set(got["course_b"] - got["course_a"]) == {1, 2}
