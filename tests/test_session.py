@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from nestframe.plans.university import University
 from nestframe.session import materialize, scratch_dir, scratch_scope
 
 
@@ -17,3 +18,11 @@ def test_intermediate_tables_go_and_results_stay(spark):
         gone = local(first)
     assert not os.path.exists(gone)
     assert spark.read.parquet(result).count() == 5
+
+
+def test_tasks_read_less_unless_the_session_says_how_much(spark, odd):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+    University.read(session, odd)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
