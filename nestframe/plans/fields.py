@@ -1,50 +1,76 @@
 """Describe documents whose fields nobody has declared.
 
-Documents are read as variants, which keep whatever the JSON text holds.  One
-pass finds how deep they nest.  A second one
-unpacks them level by level within a task, so documents are never shuffled.
+Documents are JSON texts, or variants, which keep whatever the text holds.  Each
+task counts the fields of its documents where they are; only its counts are
+shuffled, never the documents or their values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: How the type of a value in JSON follows from its type as a variant.
-JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+#: The type of a value in JSON by the Python type that it is parsed to.
+JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
+#: A task hands its counts on when it has seen this many different fields, so that documents with ever new names fill no memory.
+FIELDS_AT_ONCE = 100_000
 
 
-def read_variants(spark: SparkSession, path: str) -> DataFrame:
-    """(document): each line of a JSON Lines folder as a variant, read without a schema; empty lines are left out."""
-    return spark.read.text(path).where(F.trim("value") != "").select(F.parse_json("value").alias("document"))
-
-
-def _depth(document: str) -> Column:
-    """How deep objects and arrays nest in a variant, from the brackets of its text outside of strings."""
-    text = F.regexp_replace(F.regexp_replace(F.to_json(document), r"\\.", ""), '"[^"]*"', "")
-    steps = F.transform(F.split(F.regexp_replace(text, r"[^\[\]{}]", ""), ""), lambda c: F.when(c.isin("{", "["), 1).when(c == "", 0).otherwise(-1))
-    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("deepest"))
-    return F.aggregate(steps, start, lambda d, s: F.struct((d["now"] + s).alias("now"), F.greatest(d["deepest"], d["now"] + s).alias("deepest")), lambda d: d["deepest"])
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(document): each line of a JSON Lines folder as text; empty lines are left out."""
+    return spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("document"))
 
 
-def _json_type(value: str) -> Column:
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    return reduce(lambda found, t: F.when(kind == t[0], t[1]).otherwise(found), JSON_TYPES.items(), F.lit("number"))
-
-
-def _unpack(values: DataFrame) -> DataFrame:
-    """(id, path, value, done) with each value that is not done followed by what lies one level below it."""
-    return values.sparkSession.sql(
-        """SELECT id, below.value IS NULL AS done, coalesce(below.value, parent.value) AS value,
-                  CASE WHEN below.value IS NULL THEN path WHEN key IS NULL THEN concat(coalesce(path, ''), '[]') ELSE concat_ws('.', path, key) END AS path
-           FROM (SELECT *, explode(CASE WHEN done THEN array(true) ELSE array(true, false) END) AS itself FROM {values}) AS parent,
-           LATERAL variant_explode_outer(CASE WHEN NOT itself THEN parent.value END) AS below
-           WHERE itself OR below.value IS NOT NULL""",
-        values=values,
-    )
+def read_variants(spark: SparkSession, path: str) -> DataFrame:
+    """(document): each line of a JSON Lines folder as a variant, read without a schema; empty lines are left out."""
+    return read_lines(spark, path).select(F.parse_json("document").alias("document"))
+
+
+def _fields(document: str) -> Counter:
+    """How many values of each (path, type) a JSON text holds."""
+    found, waiting = Counter(), [(None, [json.loads(document)])]
+    while waiting:
+        path, values = waiting.pop()
+        named, elements = defaultdict(list), []
+        for value in values:
+            if type(value) is dict:
+                for name, v in value.items():
+                    named[name].append(v)
+            elif type(value) is list:
+                elements += value
+        below = [(name if path is None else f"{path}.{name}", v) for name, v in named.items()]
+        for at, v in [*below, (f"{path or ''}[]", elements)]:
+            kinds = Counter(map(type, v))
+            for kind, n in kinds.items():
+                found[at, JSON_TYPES[kind]] += n
+            if dict in kinds or list in kinds:
+                waiting.append((at, v))
+    return found
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    documents, values = Counter(), Counter()
+
+    def counted() -> pa.RecordBatch:
+        rows = [{"path": path, "type": kind, "documents": n, "value_count": values[path, kind]} for (path, kind), n in documents.items()]
+        return pa.RecordBatch.from_pylist(rows, pa.schema({"path": pa.string(), "type": pa.string(), "documents": pa.int64(), "value_count": pa.int64()}))
+
+    for batch in batches:
+        for document in batch.column(0).drop_null().to_pylist():
+            found = _fields(document)
+            documents.update(found.keys())
+            values.update(found)
+            if len(documents) > FIELDS_AT_ONCE:
+                yield counted()
+                documents.clear()
+                values.clear()
+    yield counted()
 
 
 def profile_fields(documents: DataFrame, document: str = "document") -> DataFrame:
@@ -55,16 +81,13 @@ def profile_fields(documents: DataFrame, document: str = "document") -> DataFram
     values and ``documents`` the documents that hold at least one.  The documents
     themselves give no row.  Field names compare exactly.
     """
-    depth = documents.agg(F.max(_depth(document))).first()[0] or 0
-    values = documents.select(F.monotonically_increasing_id().alias("id"), F.lit(None).cast("string").alias("path"), F.col(document).alias("value"), F.lit(False).alias("done"))
-    for _ in range(depth):
-        values = _unpack(values)
-    # Counting by document first happens where the document is; what is shuffled has one row for each field and document.
-    held = values.where("path IS NOT NULL").groupBy("id", "path", _json_type("value").alias("type")).agg(F.count(F.lit(1)).alias("n"))
-    return held.groupBy("path", "type").agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("value_count"))
+    given = F.col(document)
+    texts = documents.select(given if dict(documents.dtypes)[document] == "string" else F.to_json(given))
+    counts = texts.mapInArrow(_count_fields, "path string, type string, documents long, value_count long")
+    return counts.groupBy("path", "type").agg(F.sum("documents").alias("documents"), F.sum("value_count").alias("value_count"))
 
 
 def profile_exports(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """(collection, path, type, documents, value_count) of exported collections, given their folders."""
-    found = [profile_fields(read_variants(spark, path)).select(F.lit(name).alias("collection"), "path", "type", "documents", "value_count") for name, path in folders.items()]
+    found = [profile_fields(read_lines(spark, path)).select(F.lit(name).alias("collection"), "path", "type", "documents", "value_count") for name, path in folders.items()]
     return reduce(DataFrame.unionByName, found)

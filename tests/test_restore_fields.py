@@ -5,7 +5,7 @@ import pytest
 
 from nestframe import jobs
 from nestframe.plans import documents as d
-from nestframe.plans.fields import profile_fields, read_variants
+from nestframe.plans.fields import profile_fields, read_lines, read_variants
 from nestframe.plans.restore import restore_registry
 from nestframe.plans.university import University
 from nestframe.session import scratch_dir
@@ -56,6 +56,9 @@ def test_undeclared_fields_are_found(spark):
     path = scratch_dir(spark, "fields-test")
     spark.createDataFrame([(x,) for x in [*lines, "", " "]], "value string").write.text(path)
     assert sorted(map(tuple, profile_fields(read_variants(spark, path)).collect())) == _fields(lines)
+    found = profile_fields(read_lines(spark, path))
+    assert sorted(map(tuple, found.collect())) == _fields(lines)
+    assert "Generate" not in found._jdf.queryExecution().toString(), "values are counted where they are, not as rows"
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
