@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestframe.session import cut_lineage
+from nestframe.session import cut_lineage, shuffle_partitions
 
 
 def number_within_groups(
@@ -31,7 +31,7 @@ def number_within_groups(
     """
     group, order = list(group), list(order)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     keys = [F.col(c) for c in group + order]
     ranged = cut_lineage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     mask = (1 << 33) - 1

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from nestframe.plans.university import University
-from nestframe.session import materialize, scratch_dir, scratch_scope
+from nestframe.session import materialize, scratch_dir, scratch_scope, shuffle_partitions, size_tasks
 
 
 def test_intermediate_tables_go_and_results_stay(spark):
@@ -26,3 +26,14 @@ def test_tasks_read_less_unless_the_session_says_how_much(spark, odd):
     University.read(session, odd)
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+
+
+def test_shuffles_start_with_more_partitions_as_tables_grow(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    for table_bytes, partitions in ((1 << 30, 512), (6 << 30, 3072), (1 << 20, 8)):
+        size_tasks(session, table_bytes)
+        assert shuffle_partitions(session) == partitions
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "20")
+    size_tasks(session, 1 << 30)
+    assert shuffle_partitions(session) == 20
