@@ -44,6 +44,7 @@ def nest(
     fields: Mapping[str, str | Column],
     order_by: Sequence[str | Column],
     distinct: bool = False,
+    exchanged: bool = False,
 ) -> DataFrame:
     """One row per ``by`` with the children as an array of structs ordered by ``order_by``.
 
@@ -51,6 +52,7 @@ def nest(
     ``sort_array`` orders the elements, and are dropped afterwards.  With
     ``distinct`` identical elements (order key included) are kept once, which
     removes re-delivered copies of a child without a separate shuffle.
+    ``exchanged`` says that ``df`` is partitioned by ``by`` already.
     """
     keys = [by] if isinstance(by, str) else list(by)
     order = [(F.col(c) if isinstance(c, str) else c).alias(f"{ORDER_FIELD}{i}") for i, c in enumerate(order_by)]
@@ -64,7 +66,7 @@ def nest(
         return df.groupBy(*keys).agg(strip.alias(name))
     # A plain list combines nothing map-side, so rows are exchanged by parent
     # first and the whole aggregation runs after the shuffle.
-    return df.repartition(*keys).groupBy(*keys).agg(strip.alias(name))
+    return (df if exchanged else df.repartition(*keys)).groupBy(*keys).agg(strip.alias(name))
 
 
 def attach_children(

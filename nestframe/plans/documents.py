@@ -83,12 +83,22 @@ def enrollments_with_course(u: University, enrollments: DataFrame | None = None)
     return e.join(u.courses.select("course_id", "course_code", "course_name"), "course_id", "inner")
 
 
+def enrollments_by_student(u: University, enrollments: DataFrame) -> DataFrame:
+    """Distinct enrollment rows with their course, partitioned by student.
+
+    The rows are exchanged before the course's text is joined in, so a shuffle
+    carries keys and terms only, as long as the courses are few enough to broadcast.
+    """
+    return enrollments_with_course(u, enrollments.where(F.col("student_id").isNotNull()).repartition("student_id"))
+
+
 def student_enrollment_arrays(enriched: DataFrame, distinct: bool = True) -> DataFrame:
     """(student_id, enrollments): each student's enrollments in enrollment_id order.
 
     Re-delivered copies are identical elements, so collecting a set removes
     them inside the same aggregation that nests, with no extra shuffle.  Rows
-    already de-duplicated can be collected as a plain list (``distinct=False``).
+    already de-duplicated, as ``enrollments_by_student`` gives them, can be
+    collected as a plain list (``distinct=False``).
     """
     return nest(
         enriched.where(F.col("student_id").isNotNull()),
@@ -97,6 +107,7 @@ def student_enrollment_arrays(enriched: DataFrame, distinct: bool = True) -> Dat
         {"course_id": "course_id", "course_code": "course_code", "course_name": "course_name", "semester": "semester", "year": "year"},
         order_by=["enrollment_id"],
         distinct=distinct,
+        exchanged=not distinct,
     )
 
 
@@ -108,7 +119,7 @@ def student_documents(u: University, enriched: DataFrame | None = None, distinct
     lists); pass ``distinct_rows=False`` for input that may hold copies.
     """
     if enriched is None:
-        enriched, distinct_rows = enrollments_with_course(u, u.enrollments_distinct()), True
+        enriched, distinct_rows = enrollments_by_student(u, u.enrollments_distinct()), True
     arrays = student_enrollment_arrays(enriched, distinct=not distinct_rows)
     docs = u.students.join(u.department_ref(), "department_id", "inner")
     docs = attach_children(docs, arrays, "student_id", "enrollments", _element("students", "enrollments"))
@@ -198,7 +209,7 @@ def migrate(
         else:
             sized = assignments.withColumn("num_students", F.lit(0).cast("long"))
         collections = {
-            "students": student_documents(u, enrollments_with_course(u, staged), distinct_rows=True),
+            "students": student_documents(u, enrollments_by_student(u, staged), distinct_rows=True),
             "courses": course_documents(u, sizes),
             "instructors": instructor_documents(u, sized),
             "departments": department_documents(u),

@@ -61,12 +61,12 @@ def export_documents(spark: SparkSession, collections_dir: str, out_dir: str) ->
 
     A line is one whole document with its fields in declared order, nulls
     included and no white space between tokens, as bulk imports of document
-    databases take it.
+    databases take it.  The files are compressed, as the names of fields repeat in every line.
     """
     written = []
     for name, docs in read_collections(spark, collections_dir).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        docs.select(F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(path)
+        docs.select(F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(path, compression="gzip")
         lines = spark.read.text(path)
         written.append(lines.select(F.lit(name).alias("collection"), F.from_json("value", "_id long")["_id"].alias("_id"), F.col("value").alias("document")))
     return reduce(DataFrame.unionByName, written)

@@ -8,7 +8,7 @@ from nestframe.plans import documents as d
 from nestframe.plans.fields import profile_fields, read_lines, read_variants
 from nestframe.plans.restore import restore_registry
 from nestframe.plans.university import University
-from nestframe.session import scratch_dir
+from nestframe.session import output_dir, scratch_dir
 from nestframe.sources.documents import read_collections
 from tests.oracle import normalize
 
@@ -70,3 +70,14 @@ def test_fields_of_exported_collections(spark, request, dataset):
     got = jobs.profile_document_fields(spark, source)
     assert got.columns == ["collection", "path", "type", "documents", "value_count"]
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_exports_and_student_documents_move_little(spark, sf001):
+    u = University.read(spark, sf001)
+    jobs.export_document_collections(spark, sf001)
+    for name in d.migrate(u, scratch_dir(spark, "export-test")):
+        files = spark.read.text(f"{output_dir(spark, 'export')}/{name}").inputFiles()
+        assert files and all(f.endswith(".gz") for f in files)
+    arrays = d.student_enrollment_arrays(d.enrollments_by_student(u, u.enrollments.distinct()), distinct=False)
+    joined, below = arrays._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin", 1)
+    assert "Exchange" not in joined and "hashpartitioning(student_id" in below, "names of courses are joined in after the shuffle"
