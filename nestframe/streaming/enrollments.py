@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestframe.schemas import TABLES
+from nestframe.sources.tables import read_table
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,24 +41,30 @@ def _batches(like: DataFrame, path: str, which: str) -> DataFrame:
     return like.sparkSession.read.schema(schema).parquet(path).where(which).drop("batch")
 
 
-def _unseen(batch: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose ``keys`` are not in ``seen``; null keys are equal."""
+def _fresh(batch: DataFrame, seen: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The different rows of ``batch`` whose ``keys`` are not in ``seen``; null keys are equal.
+
+    A single key, which is never null, is exchanged once for both steps.  Rows
+    with several keys repeat more often, so their copies are collapsed before the exchange.
+    """
+    rows = (batch.repartition(*keys) if len(keys) == 1 else batch).distinct()
+    if seen is None:
+        return rows
     known = seen.select(*[F.col(k).alias(f"__{k}") for k in keys])
-    return batch.join(known, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]), "left_anti")
+    same = [F.col(k) == F.col(f"__{k}") if len(keys) == 1 else F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return rows.join(known, reduce(lambda a, b: a & b, same), "left_anti")
 
 
 def run_totals(rows: DataFrame, keys: Sequence[str], by: Sequence[str], count: str, table_path: str, checkpoint: str, available_now: bool = True):
     """Start a stream that keeps ``table_path`` holding, for each ``by``, how many different ``keys`` have arrived in ``rows``.
 
-    Rows with equal keys are copies.  The keys seen so far and the totals after
+    Rows with equal keys are copies; a single key must not be null.  The keys seen so far and the totals after
     each batch are written beside the table, in ``<table_path>_seen`` and ``<table_path>_totals``.
     """
     seen_path, totals_path = f"{table_path}_seen", f"{table_path}_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()  # copies within the batch are collapsed before they are exchanged
-        if batch_id:
-            fresh = _unseen(fresh, _batches(fresh, seen_path, f"batch < {batch_id}"), keys)
+        fresh = _fresh(batch, _batches(batch, seen_path, f"batch < {batch_id}") if batch_id else None, keys)
         fresh.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
         totals = _batches(fresh, seen_path, f"batch = {batch_id}").groupBy(*by).agg(F.count(F.lit(1)).alias(count))
         if batch_id:
@@ -124,12 +131,10 @@ def run_quarantine(enrollments: DataFrame, students: DataFrame, courses: DataFra
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct()
+        ids, seen = batch.select("enrollment_id"), None
         if batch_id:
-            ids = rows.select("enrollment_id")
             seen = _batches(ids, clean_path, f"batch < {batch_id}").unionByName(_batches(ids, quarantine_path, f"batch < {batch_id}"))
-            rows = _unseen(rows, seen, ["enrollment_id"])
-        checked = with_reason(rows, students, courses).persist()  # both writes read the checked batch
+        checked = with_reason(_fresh(batch, seen, ["enrollment_id"]), students, courses).persist()  # both writes read the checked batch
         try:
             checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{clean_path}/batch={batch_id}")
             checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
@@ -142,22 +147,16 @@ def run_quarantine(enrollments: DataFrame, students: DataFrame, courses: DataFra
 # -- runnable jobs: a feed folder in, a written table out ------------------------------
 
 
-def _tables(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    from nestframe.sources.tables import read_table
-
-    return read_table(spark, tables_dir, name)
-
-
 def stream_course_enrollment_totals(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``<out>/totals`` current from the enrollment feed; returns the table as written."""
-    rows = course_enrollments_stream(read_stream(spark, feed, "enrollments", files_per_batch), _tables(spark, tables_dir, "courses"))
+    rows = course_enrollments_stream(read_stream(spark, feed, "enrollments", files_per_batch), read_table(spark, tables_dir, "courses"))
     run_totals(rows, ["enrollment_id"], ["course_id"], "total_enrollments", f"{out_dir}/totals", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     return spark.read.parquet(f"{out_dir}/totals")
 
 
 def stream_course_offering_counts(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``<out>/offerings`` current from the enrollment feed; returns the table as written."""
-    rows = offering_enrollments_stream(read_stream(spark, feed, "enrollments", files_per_batch), _tables(spark, tables_dir, "courses"))
+    rows = offering_enrollments_stream(read_stream(spark, feed, "enrollments", files_per_batch), read_table(spark, tables_dir, "courses"))
     run_totals(rows, ["enrollment_id"], ["course_id", "semester", "year"], "num_students", f"{out_dir}/offerings", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     return spark.read.parquet(f"{out_dir}/offerings")
 
@@ -178,7 +177,7 @@ def stream_term_enrollment_counts(spark: SparkSession, feed: str, out_dir: str,
 
 def stream_enrollment_quarantine(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Write clean and quarantined rows from the feed; returns (enrollment_id, reason) of the quarantined rows."""
-    rows, students, courses = read_stream(spark, feed, "enrollments", files_per_batch), _tables(spark, tables_dir, "students"), _tables(spark, tables_dir, "courses")
+    rows, students, courses = read_stream(spark, feed, "enrollments", files_per_batch), read_table(spark, tables_dir, "students"), read_table(spark, tables_dir, "courses")
     run_quarantine(rows, students, courses, f"{out_dir}/clean", f"{out_dir}/quarantine", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     schema = "enrollment_id bigint, student_id bigint, course_id bigint, semester string, year int, reason string, batch int"
     return spark.read.schema(schema).parquet(f"{out_dir}/quarantine").select("enrollment_id", "reason")
@@ -186,7 +185,7 @@ def stream_enrollment_quarantine(spark: SparkSession, feed: str, tables_dir: str
 
 def stream_department_student_totals(spark: SparkSession, feed: str, tables_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Keep department student totals current from the student feed; every department, zeros included."""
-    departments = _tables(spark, tables_dir, "departments")
+    departments = read_table(spark, tables_dir, "departments")
     rows = department_students_stream(read_stream(spark, feed, "students", files_per_batch), departments)
     run_totals(rows, ["student_id", "department_id"], ["department_id"], "total_students", f"{out_dir}/totals", f"{out_dir}/_checkpoint", available_now).awaitTermination()
     written = spark.read.schema("department_id bigint, total_students bigint").parquet(f"{out_dir}/totals")

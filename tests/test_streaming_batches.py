@@ -44,3 +44,11 @@ def test_offering_counts(deliver):
 
 def test_term_counts(deliver):
     assert deliver(s.stream_term_enrollment_counts) == [("Fall", 2020, 3, 2), ("Fall", 2021, 1, 1), (None, 2020, 2, 1)]
+
+
+def test_a_batch_is_exchanged_once(spark):
+    """Removing copies within the batch and rows of earlier batches takes one exchange of the batch and one of the earlier keys."""
+    batch, seen = spark.createDataFrame(SECOND, ENROLLMENTS), spark.createDataFrame(FIRST, ENROLLMENTS).select("enrollment_id")
+    fresh = s._fresh(batch, seen.hint("merge"), ["enrollment_id"])
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(r.enrollment_id for r in fresh.collect()) == [5, 6]
