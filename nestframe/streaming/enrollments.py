@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestframe.schemas import TABLES
-from nestframe.sources.tables import read_table
+from nestframe.session import size_tasks
+from nestframe.sources.tables import read_table, stored_bytes
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``table`` rows from the Parquet files arriving in ``folder``, all new files at once unless limited."""
+    size_tasks(spark, stored_bytes(spark.read.schema(TABLES[table]).parquet(folder)))
     stream = spark.readStream.schema(TABLES[table])
     return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from nestframe.session import TASK_SIZES
 from nestframe.streaming import enrollments as s
 
 ENROLLMENTS = "enrollment_id bigint, student_id bigint, course_id bigint, semester string, year int"
@@ -52,3 +53,16 @@ def test_a_batch_is_exchanged_once(spark):
     fresh = s._fresh(batch, seen.hint("merge"), ["enrollment_id"])
     assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     assert sorted(r.enrollment_id for r in fresh.collect()) == [5, 6]
+
+
+def test_a_stream_sizes_its_tasks(spark, tmp_path):
+    spark.createDataFrame(FIRST, ENROLLMENTS).write.parquet(f"{tmp_path}/feed")
+    before = {name: spark.conf.get(name, None) for name in TASK_SIZES}
+    try:
+        for name in TASK_SIZES:
+            spark.conf.unset(name)
+        s.read_stream(spark, f"{tmp_path}/feed", "enrollments")
+        assert {name: spark.conf.get(name, None) for name in TASK_SIZES} == TASK_SIZES
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size) if size else spark.conf.unset(name)
