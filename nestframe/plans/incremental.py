@@ -18,8 +18,7 @@ from nestframe.operators.nesting import nest
 from nestframe.operators.rollups import update_push, update_set
 from nestframe.plans.university import University
 from nestframe.schemas import COLLECTIONS
-from nestframe.session import materialize
-from nestframe.sources.buckets import DOCUMENTS_PER_BUCKET, read_buckets, replace_documents, stored_state
+from nestframe.sources.buckets import DOCUMENTS_PER_BUCKET, read_buckets, stored_state, update_buckets
 
 
 def new_enrollments(u: University, cutoff: int) -> DataFrame:
@@ -74,7 +73,7 @@ def update_stored(
 ) -> DataFrame:
     """Apply ``merge`` to the stored collection ``name`` at ``path`` for the enrollments after ``cutoff``; returns the collection.
 
-    ``key`` is the enrollment column that holds the document id.  Only documents
+    ``key`` is the enrollment column that holds the document id.  Only buckets of documents
     with new rows are merged.  Rows that an earlier update has applied are left out, whatever the cutoff.  Do not mix these
     updates with rebuilt documents in one collection, as those hold new rows already.
     """
@@ -83,9 +82,8 @@ def update_stored(
     new = u.enrollments.where(F.col("enrollment_id") > applied)
     last = new.agg(F.max("enrollment_id")).first()[0]
     if last is not None:
-        ids = materialize(new.select(F.col(key).alias("_id")).where("_id IS NOT NULL").distinct(), f"touched-{name}")
-        merged = materialize(merge(read_buckets(spark, path, name, ids), u, applied), f"merged-{name}")
-        replace_documents(ids, merged, path, name, per_bucket, last)
+        ids = new.select(F.col(key).alias("_id")).where("_id IS NOT NULL")
+        update_buckets(ids, lambda docs: merge(docs, u, applied), path, name, per_bucket, last)
     return read_buckets(spark, path, name)
 
 
