@@ -83,13 +83,15 @@ def enrollments_with_course(u: University, enrollments: DataFrame | None = None)
     return e.join(u.courses.select("course_id", "course_code", "course_name"), "course_id", "inner")
 
 
-def enrollments_by_student(u: University, enrollments: DataFrame) -> DataFrame:
+def enrollments_by_student(u: University, enrollments: DataFrame, copies: bool = False) -> DataFrame:
     """Distinct enrollment rows with their course, partitioned by student.
 
     The rows are exchanged before the course's text is joined in, so a shuffle
     carries keys and terms only, as long as the courses are few enough to broadcast.
+    ``copies`` says that ``enrollments`` may hold copies; they have the same student, so the same exchange serves to remove them.
     """
-    return enrollments_with_course(u, enrollments.where(F.col("student_id").isNotNull()).repartition("student_id"))
+    rows = enrollments.where(F.col("student_id").isNotNull()).repartition("student_id")
+    return enrollments_with_course(u, rows.distinct() if copies else rows)
 
 
 def student_enrollment_arrays(enriched: DataFrame, distinct: bool = True) -> DataFrame:
@@ -114,12 +116,11 @@ def student_enrollment_arrays(enriched: DataFrame, distinct: bool = True) -> Dat
 def student_documents(u: University, enriched: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:
     """One document per belonging student with its department and ordered enrollments.
 
-    ``enriched`` defaults to the distinct enrollments with their course
-    (copies collapsed map-side by enrollment_id, then nested as plain
-    lists); pass ``distinct_rows=False`` for input that may hold copies.
+    ``enriched`` defaults to the distinct enrollments with their course,
+    nested as plain lists; pass ``distinct_rows=False`` for input that may hold copies.
     """
     if enriched is None:
-        enriched, distinct_rows = enrollments_by_student(u, u.enrollments_distinct()), True
+        enriched, distinct_rows = enrollments_by_student(u, u.enrollments, copies=True), True
     arrays = student_enrollment_arrays(enriched, distinct=not distinct_rows)
     docs = u.students.join(u.department_ref(), "department_id", "inner")
     docs = attach_children(docs, arrays, "student_id", "enrollments", _element("students", "enrollments"))
