@@ -62,3 +62,10 @@ def test_hot_copies_count_once(spark):
     assert tuple(flat) == (6000, 6000)
     sized = {x.assignment_id: x.num_students for x in r.rollup_instructor_class_sizes(u).collect()}
     assert sized == {1: 200}
+
+
+def test_enrollments_reach_their_student_in_one_exchange(spark):
+    rows = d.enrollments_by_student(u := skewed_registry(spark), u.enrollments.coalesce(1), copies=True)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(student_id") == 1 and "Exchange hashpartitioning(enrollment_id" not in plan
+    assert rows.count() == 6300
